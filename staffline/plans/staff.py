@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staffline.functions.text import email_key, folded, same_text
+from staffline.functions.text import email_key, folded, normalised_status, same_text, sorted_problems
 from staffline.operators.merge import append_with_ids, insert_if_absent, lookup_by_name
 from staffline.plans.common import AS_OF, NOW, tables
 from staffline.schema import SPECS
@@ -370,3 +370,25 @@ def provision_missing_accounts(spark: SparkSession, folder: str) -> DataFrame:
     if stored.filter("clash").isEmpty():
         write_table(t["user_accounts"].unionByName(stored.drop("clash")), new_run_folder(spark, "provision_missing_accounts"), "user_accounts")
     return stored
+
+
+# ---------------------------------------------------------------- account checks
+
+
+def email_mismatch(accounts: DataFrame, employees: DataFrame) -> DataFrame:
+    """Linked accounts whose email or activity disagrees with their employee."""
+    linked = accounts.filter(F.col("employee_id").isNotNull())
+    per_emp = linked.groupBy("employee_id").agg(F.count(F.lit(1)).alias("_links"))
+    emp = employees.select(F.col("id").alias("employee_id"), F.col("email").alias("_emp_email"), F.col("status").alias("_emp_status"))
+    j = linked.join(emp, "employee_id").join(per_emp, "employee_id")
+    problems = sorted_problems(
+        ("email", F.coalesce(~same_text("email", "_emp_email"), F.lit(True))),
+        ("active_terminated", F.coalesce(F.col("is_active") & (normalised_status("_emp_status") == F.lit("TERMINATED")), F.lit(False))),
+        ("shared_employee", F.col("_links") > 1),
+    )
+    return j.select("id", "employee_id", problems.alias("problems")).filter(F.size("problems") > 0)
+
+
+def account_email_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder, "user_accounts", "employees")
+    return email_mismatch(t["user_accounts"], t["employees"])
