@@ -52,7 +52,9 @@ class TableSpec:
 
     @property
     def struct(self) -> T.StructType:
-        return T.StructType([T.StructField(c.name, c.dtype, c.nullable) for c in self.columns])
+        """Declared columns and types. Every field admits NULL: stored data may break
+        the declaration, and the checks, not the reader, report that."""
+        return T.StructType([T.StructField(c.name, c.dtype, True) for c in self.columns])
 
     @property
     def required(self) -> list[str]:
