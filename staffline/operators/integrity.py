@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staffline.functions.text import folded, text_in
-from staffline.schema import HR_TABLES, SPECS, TableSpec
+from staffline.schema import HR_TABLES, TableSpec
 
 FINDING_COLUMNS = ["table_name", "rule", "column_name", "row_key"]
 
@@ -51,11 +51,6 @@ def _flag_scan(df: DataFrame, table: str, rule: str, flags: list[tuple[str, Colu
     )
 
 
-def _key_expr(df: DataFrame, name: str) -> Column:
-    dtype = df.schema[name].dataType
-    return folded(name) if isinstance(dtype, T.StringType) else F.col(name)
-
-
 def check_not_null(tables: Mapping[str, DataFrame], specs: tuple[TableSpec, ...] = HR_TABLES) -> DataFrame:
     """NULLs in columns the schema declares required; empty strings are not NULL."""
     frames = []
@@ -103,30 +98,68 @@ def check_type_bounds(tables: Mapping[str, DataFrame], specs: tuple[TableSpec, .
     return _union(frames, next(iter(tables.values())))
 
 
-def repeated_keys(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """Rows whose key (NULL-free, text folded) is held by another row: ``row_key, group_size``."""
-    names = [f"_k{i}" for i in range(len(key))]
-    keyed = df.select(F.col("id").cast("bigint").alias("row_key"), *[_key_expr(df, k).alias(n) for k, n in zip(key, names)])
-    keyed = keyed.filter(F.lit(True) if not names else F.expr(" AND ".join(f"{n} IS NOT NULL" for n in names)))
-    groups = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("group_size")).filter(F.col("group_size") > 1)
-    return keyed.join(groups, on=names, how="inner").select("row_key", "group_size")
+def _keyed_rows(df: DataFrame, table: str, key: tuple[str, ...]) -> tuple[bool, DataFrame]:
+    """Rows of one key as ``table_name, column_name, row_key, nkey[, tkey]``.
+
+    Numeric and date parts form ``nkey`` (an array of longs); a text part,
+    folded, forms ``tkey``. Rows with a NULL part are dropped: such keys never
+    clash. Returns whether the key has a text part.
+    """
+    text = [k for k in key if isinstance(df.schema[k].dataType, T.StringType)]
+    if len(text) > 1:
+        raise ValueError(f"{table}: at most one text column per key is supported, got {text}")
+    nums = []
+    for k in key:
+        dtype = df.schema[k].dataType
+        if isinstance(dtype, T.StringType):
+            continue
+        nums.append(F.unix_date(F.col(k)).cast("bigint") if isinstance(dtype, T.DateType) else F.col(k).cast("bigint"))
+    present = F.lit(True)
+    for k in key:
+        present = present & F.col(k).isNotNull()
+    cols = [
+        F.lit(table).alias("table_name"),
+        F.lit(",".join(key)).alias("column_name"),
+        F.col("id").cast("bigint").alias("row_key"),
+        F.array(*nums).alias("nkey") if nums else F.array().cast("array<bigint>").alias("nkey"),
+    ]
+    if text:
+        cols.append(folded(text[0]).alias("tkey"))
+    return bool(text), df.filter(present).select(*cols)
+
+
+def repeated_key_rows(keys: list[tuple[str, tuple[str, ...], DataFrame]]) -> DataFrame:
+    """Rows whose key is held by another row of the same table: ``table_name, column_name, row_key, group_size``.
+
+    All numeric keys share one aggregation and one join back, and all text
+    keys another, however many tables and keys are checked. Counting uses
+    partial aggregation, so a key repeated by a large share of rows is
+    summed before the shuffle.
+    """
+    groups: dict[bool, list[DataFrame]] = {False: [], True: []}
+    for table, key, df in keys:
+        has_text, rows = _keyed_rows(df, table, key)
+        groups[has_text].append(rows)
+    found = []
+    for has_text, frames in groups.items():
+        if not frames:
+            continue
+        rows = frames[0]
+        for f in frames[1:]:
+            rows = rows.unionByName(f)
+        by = ["table_name", "column_name", "nkey"] + (["tkey"] if has_text else [])
+        sizes = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("group_size")).filter(F.col("group_size") > 1)
+        found.append(rows.join(sizes, by, "inner").select("table_name", "column_name", "row_key", "group_size"))
+    out = found[0]
+    for f in found[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def check_unique_keys(tables: Mapping[str, DataFrame], specs: tuple[TableSpec, ...] = HR_TABLES) -> DataFrame:
     """Every row of every group that repeats a primary or unique key."""
-    frames = []
-    for spec in specs:
-        for key in spec.unique_keys:
-            found = repeated_keys(tables[spec.name], key)
-            frames.append(
-                found.select(
-                    F.lit(spec.name).alias("table_name"),
-                    F.lit("unique").alias("rule"),
-                    F.lit(",".join(key)).alias("column_name"),
-                    "row_key",
-                )
-            )
-    return _union(frames, next(iter(tables.values())))
+    keys = [(spec.name, key, tables[spec.name]) for spec in specs for key in spec.unique_keys]
+    return repeated_key_rows(keys).select("table_name", F.lit("unique").alias("rule"), "column_name", "row_key")
 
 
 def check_load_keys(tables: Mapping[str, DataFrame], specs: tuple[TableSpec, ...] = HR_TABLES) -> DataFrame:
@@ -134,24 +167,10 @@ def check_load_keys(tables: Mapping[str, DataFrame], specs: tuple[TableSpec, ...
 
     Repeats are legal there, so this is a report with the size of each group.
     """
-    frames = []
-    for spec in specs:
-        if spec.load_key is None:
-            continue
-        found = repeated_keys(tables[spec.name], spec.load_key)
-        frames.append(
-            found.select(
-                F.lit(spec.name).alias("table_name"),
-                F.lit("load_key").alias("rule"),
-                F.lit(",".join(spec.load_key)).alias("column_name"),
-                "row_key",
-                F.col("group_size").cast("bigint"),
-            )
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    keys = [(spec.name, spec.load_key, tables[spec.name]) for spec in specs if spec.load_key is not None]
+    return repeated_key_rows(keys).select(
+        "table_name", F.lit("load_key").alias("rule"), "column_name", "row_key", F.col("group_size").cast("bigint")
+    )
 
 
 def references(tables: Mapping[str, DataFrame], specs: tuple[TableSpec, ...] = HR_TABLES) -> DataFrame:
@@ -224,7 +243,6 @@ def require_clean(report: DataFrame) -> None:
 
 
 __all__ = [
-    "SPECS",
     "check_not_null",
     "check_unique_keys",
     "check_load_keys",
