@@ -267,9 +267,10 @@ def _approved_in_year(requests: DataFrame, year: int) -> DataFrame:
     s = F.greatest(F.col("start_date"), F.lit(lo))
     e = F.least(F.col("end_date"), F.lit(hi))
     return (
-        requests.filter(approved() & (F.col("start_date") <= F.col("end_date")))
+        # Plain date bounds first, so the scan can skip row groups outside the year.
+        requests.filter((F.col("start_date") <= F.lit(hi)) & (F.col("end_date") >= F.lit(lo)))
+        .filter(approved() & (F.col("start_date") <= F.col("end_date")))
         .select("employee_id", s.alias("s"), e.alias("e"))
-        .filter(F.col("s") <= F.col("e"))
     )
 
 
@@ -292,27 +293,29 @@ def _coverage(intervals: DataFrame, calendar: DataFrame, name: str) -> DataFrame
     )
 
 
-def merge_intervals(intervals: DataFrame, key: str) -> DataFrame:
-    """Union of each key's ``s..e`` intervals as disjoint islands (gaps-and-islands)."""
-    w = Window.partitionBy(key).orderBy("s", "e")
-    prev_end = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = intervals.withColumn("_new", F.when(prev_end.isNull() | (F.col("s") > prev_end), 1).otherwise(0))
-    island = flagged.withColumn("_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return island.groupBy(key, "_island").agg(F.min("s").alias("s"), F.max("e").alias("e")).select(key, "s", "e")
-
-
 def daily_absence(requests: DataFrame, year: int = 2023) -> DataFrame:
     """Per day of ``year``: distinct employees on approved leave and covering requests.
 
-    Distinct people come from counting each employee's merged leave islands,
-    so no request is expanded into its days.
+    Requests are clipped to the year, so one employee yields at most one
+    (employee, day) row per day of it: the distinct pairs are reduced
+    map-side and hash-spread by employee and day, and an employee with a
+    large share of all requests still adds at most 366 rows. Covering
+    requests come from +1/-1 events and a running sum over the calendar.
     """
     spark = requests.sparkSession
     cal = year_calendar(spark, year)
     spans = _approved_in_year(requests, year)
     reqs = _coverage(spans, cal, "requests")
-    people = _coverage(merge_intervals(spans, "employee_id"), cal, "absent")
-    return people.join(reqs, "day").select("day", "absent", "requests")
+    days = (
+        spans.filter(F.col("employee_id").isNotNull())
+        .select("employee_id", F.explode(F.sequence("s", "e")).alias("day"))
+        .distinct()
+    )
+    people = days.groupBy("day").agg(F.count(F.lit(1)).alias("absent"))
+    return (
+        reqs.join(people, "day", "left")
+        .select("day", F.coalesce("absent", F.lit(0)).cast("bigint").alias("absent"), "requests")
+    )
 
 
 def daily_absence_count(spark: SparkSession, folder: str) -> DataFrame:

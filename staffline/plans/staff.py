@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffline.functions.text import email_key, folded, normalised_status, same_text, sorted_problems
+from staffline.operators.ordered import count_later_but_earlier
 from staffline.operators.merge import append_with_ids, insert_if_absent, lookup_by_name
 from staffline.plans.common import AS_OF, NOW, tables
 from staffline.schema import SPECS
@@ -43,21 +44,15 @@ FROM staff_changes GROUP BY ALL
 def late_messages(feed: DataFrame) -> DataFrame:
     """Messages that arrived after a newer change of the same person had arrived.
 
-    A message is late when the earliest arrival among the person's newer
-    messages precedes its own; that is one ordered window per person.
-    ``overtaken_by`` then counts, for late messages only, the newer
-    messages that arrived before them.
+    ``overtaken_by`` counts the person's messages with a higher
+    ``change_seq`` and a strictly earlier ``received_at``; a message is late
+    when that count is positive. The count is formed without pairing
+    messages and without putting one person into one task, so a person who
+    owns much of the feed still spreads over the cluster.
     """
     msgs = feed.select("change_seq", email_key("email").alias("email_key"), "received_at").distinct()
-    newer = Window.partitionBy("email_key").orderBy(F.col("change_seq").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    flagged = msgs.withColumn("_first_newer", F.min("received_at").over(newer))
-    late = flagged.filter(F.col("_first_newer") < F.col("received_at")).select("change_seq", "email_key", "received_at")
-    other = msgs.select(F.col("change_seq").alias("_seq"), F.col("email_key").alias("_key"), F.col("received_at").alias("_recv"))
-    pairs = late.join(
-        other,
-        (late["email_key"] == other["_key"]) & (other["_seq"] > late["change_seq"]) & (other["_recv"] < late["received_at"]),
-    )
-    return pairs.groupBy("change_seq", "email_key", "received_at").agg(F.countDistinct("_seq").alias("overtaken_by"))
+    counted = count_later_but_earlier(msgs, ["email_key"], "change_seq", "received_at", "overtaken_by")
+    return counted.filter(F.col("overtaken_by") > 0).select("change_seq", "email_key", "received_at", "overtaken_by")
 
 
 def late_staff_changes(spark: SparkSession, folder: str) -> DataFrame:
