@@ -65,14 +65,20 @@ def _absorb(nodes: DataFrame) -> DataFrame:
     counts = {r["fin"]: r["count"] for r in st.groupBy("fin").count().collect()}
     finished = counts.get(True, 0)
     while counts.get(False, 0):
+        # Finished nodes all point at their root, a key that grows with the
+        # tree; they stay put, and only open walks take the next jump.
         t = st.select(F.col("id").alias("tid"), F.col("jump").alias("tjump"), F.col("dist").alias("tdist"), F.col("fin").alias("tfin"))
-        stepped = st.join(t, st["jump"] == t["tid"], "inner").select(
+        open_walks = st.filter(~F.col("fin"))
+        stepped = open_walks.join(t, open_walks["jump"] == t["tid"], "inner").select(
             "id",
-            F.when(F.col("fin"), F.col("jump")).otherwise(F.col("tjump")).alias("jump"),
-            F.when(F.col("fin"), F.col("dist")).otherwise(F.col("dist") + F.col("tdist")).alias("dist"),
-            (F.col("fin") | F.col("tfin")).alias("fin"),
+            F.col("tjump").alias("jump"),
+            (F.col("dist") + F.col("tdist")).alias("dist"),
+            F.col("tfin").alias("fin"),
         )
-        st = rounds.keep(stepped)
+        # The union adds the partitions of both inputs; merge them back
+        # without a shuffle so that rounds do not multiply tasks.
+        merged = st.filter("fin").unionByName(stepped)
+        st = rounds.keep(merged.coalesce(max(1, st.rdd.getNumPartitions())))
         counts = {r["fin"]: r["count"] for r in st.groupBy("fin").count().collect()}
         if counts.get(True, 0) == finished:
             break
