@@ -40,64 +40,65 @@ def _union(frames: list[DataFrame], like: DataFrame) -> DataFrame:
     return out
 
 
-def _flag_scan(df: DataFrame, table: str, rule: str, flags: list[tuple[str, Column]]) -> DataFrame:
-    """One pass over ``df``: a finding per (row, column) whose flag is true."""
-    arr = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in flags]), lambda x: x.isNotNull())
-    return df.select(
-        F.lit(table).alias("table_name"),
-        F.lit(rule).alias("rule"),
-        F.explode(arr).alias("column_name"),
-        F.col("id").cast("bigint").alias("row_key"),
+def _flag_scan(df: DataFrame, table: str, flags: list[tuple[str, str, Column]]) -> DataFrame:
+    """One pass over ``df``: a finding per (row, rule, column) whose flag is true."""
+    arr = F.filter(
+        F.array(*[F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(name).alias("column_name"))) for rule, name, cond in flags]),
+        lambda x: x.isNotNull(),
+    )
+    return df.select(F.explode(arr).alias("_f"), F.col("id").cast("bigint").alias("row_key")).select(
+        F.lit(table).alias("table_name"), "_f.rule", "_f.column_name", "row_key"
     )
 
 
-def check_not_null(tables: Mapping[str, DataFrame], specs: tuple[TableSpec, ...] = HR_TABLES) -> DataFrame:
-    """NULLs in columns the schema declares required; empty strings are not NULL."""
-    frames = []
-    for spec in specs:
-        df = tables[spec.name]
-        frames.append(_flag_scan(df, spec.name, "not_null", [(c, F.col(c).isNull()) for c in spec.required]))
-    return _union(frames, next(iter(tables.values())))
+def not_null_flags(spec: TableSpec) -> list[tuple[str, str, Column]]:
+    """Required columns holding NULL; empty strings are not NULL."""
+    return [("not_null", c, F.col(c).isNull()) for c in spec.required]
 
 
-def check_enum_domain(tables: Mapping[str, DataFrame], specs: tuple[TableSpec, ...] = HR_TABLES) -> DataFrame:
+def domain_flags(spec: TableSpec) -> list[tuple[str, str, Column]]:
     """Status values outside their declared list; NULL is not a domain violation."""
-    frames = []
-    for spec in specs:
-        if not spec.enums:
-            continue
-        df = tables[spec.name]
-        frames.append(
-            _flag_scan(
-                df,
-                spec.name,
-                "domain",
-                [(c, F.col(c).isNotNull() & ~text_in(c, dom)) for c, dom in spec.enums.items()],
-            )
-        )
-    return _union(frames, next(iter(tables.values())))
+    return [("domain", c, F.col(c).isNotNull() & ~text_in(c, dom)) for c, dom in spec.enums.items()]
 
 
-def length_flags(spec: TableSpec) -> list[tuple[str, Column]]:
+def length_flags(spec: TableSpec) -> list[tuple[str, str, Column]]:
+    """Text longer than its declared length (code points), or TEXT over its byte limit."""
     flags = []
     for c in spec.columns:
         if c.max_chars is not None:
-            flags.append((c.name, F.char_length(c.name) > F.lit(c.max_chars)))
+            flags.append(("length", c.name, F.coalesce(F.char_length(c.name) > F.lit(c.max_chars), F.lit(False))))
         elif c.max_bytes is not None:
-            flags.append((c.name, F.octet_length(c.name) > F.lit(c.max_bytes)))
+            flags.append(("length", c.name, F.coalesce(F.octet_length(c.name) > F.lit(c.max_bytes), F.lit(False))))
     return flags
 
 
-def check_type_bounds(tables: Mapping[str, DataFrame], specs: tuple[TableSpec, ...] = HR_TABLES) -> DataFrame:
-    """Text longer than its declared length (code points), or TEXT over 65,535 UTF-8 bytes."""
+def row_rule_findings(tables: Mapping[str, DataFrame], specs: tuple[TableSpec, ...], rules) -> DataFrame:
+    """Findings of rules that look at one row at a time, with one scan per table for all of them."""
     frames = []
     for spec in specs:
-        flags = length_flags(spec)
-        if flags and spec.name in tables:
-            frames.append(_flag_scan(tables[spec.name], spec.name, "length", [(n, F.coalesce(f, F.lit(False))) for n, f in flags]))
+        if spec.name not in tables:
+            continue
+        flags = [f for rule in rules for f in rule(spec)]
+        if flags:
+            frames.append(_flag_scan(tables[spec.name], spec.name, flags))
     return _union(frames, next(iter(tables.values())))
 
 
+def check_not_null(tables: Mapping[str, DataFrame], specs: tuple[TableSpec, ...] = HR_TABLES) -> DataFrame:
+    """NULLs in columns the schema declares required; empty strings are not NULL."""
+    return row_rule_findings(tables, specs, [not_null_flags])
+
+
+def check_enum_domain(tables: Mapping[str, DataFrame], specs: tuple[TableSpec, ...] = HR_TABLES) -> DataFrame:
+    """Status values outside their declared list; NULL is not a domain violation."""
+    return row_rule_findings(tables, specs, [domain_flags])
+
+
+def check_type_bounds(tables: Mapping[str, DataFrame], specs: tuple[TableSpec, ...] = HR_TABLES) -> DataFrame:
+    """Text longer than its declared length (code points), or TEXT over 65,535 UTF-8 bytes."""
+    return row_rule_findings(tables, specs, [length_flags])
+
+
 def _keyed_rows(df: DataFrame, table: str, key: tuple[str, ...]) -> tuple[bool, DataFrame]:
     """Rows of one key as ``table_name, column_name, row_key, nkey[, tkey]``.
 
@@ -218,11 +219,10 @@ def check_foreign_keys(tables: Mapping[str, DataFrame], specs: tuple[TableSpec,
 
 
 def all_findings(tables: Mapping[str, DataFrame], specs: tuple[TableSpec, ...] = HR_TABLES) -> DataFrame:
+    """Every finding of every rule; the row-local rules share one scan per table."""
     return (
-        check_not_null(tables, specs)
+        row_rule_findings(tables, specs, [not_null_flags, domain_flags, length_flags])
         .unionByName(check_unique_keys(tables, specs))
-        .unionByName(check_enum_domain(tables, specs))
-        .unionByName(check_type_bounds(tables, specs))
         .unionByName(check_foreign_keys(tables, specs))
     )
 
