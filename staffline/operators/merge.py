@@ -38,6 +38,24 @@ def append_with_ids(target: DataFrame, rows: DataFrame, order_by: list[str | Col
     return assign_ids(rows, order_by, next_id(target))
 
 
+def each_with(rows: DataFrame, dim: DataFrame, bound: int) -> DataFrame:
+    """Every row of ``rows`` once per row of the small table ``dim``.
+
+    ``dim`` (a few policies or roles) is read once, checked against
+    ``bound`` and carried into the plan as a literal array that each row
+    explodes, so the large side is neither shuffled nor joined. A ``dim``
+    larger than ``bound`` is refused rather than paired.
+    """
+    found = dim.limit(bound + 1).collect()
+    if len(found) > bound:
+        raise ValueError(f"more than {bound} rows to pair with every row; refusing the product")
+    fields = dim.schema.fields
+    if not found:
+        return rows.select(*rows.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in fields]).filter(F.lit(False))
+    arr = F.array(*[F.struct(*[F.lit(r[f.name]).cast(f.dataType).alias(f.name) for f in fields]) for r in found])
+    return rows.select(*rows.columns, F.explode(arr).alias("_each")).select(*rows.columns, *[F.col(f"_each.{f.name}").alias(f.name) for f in fields])
+
+
 def lookup_by_name(values: DataFrame, value_col: str, dim: DataFrame, dim_name: str = "name") -> DataFrame:
     """Resolve distinct text values against a dimension by folded name.
 

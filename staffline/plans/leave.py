@@ -22,14 +22,15 @@ from staffline.functions.dates import (
     weekdays_between,
 )
 from staffline.functions.text import entitlement, folded, pick_by_index, same_text, sorted_problems, text_in
-from staffline.operators.merge import append_with_ids, insert_if_absent
+from staffline.operators.merge import append_with_ids, each_with, insert_if_absent
 from staffline.plans.common import AS_OF, CENTRAL_APPROVER, NOW, midnight_utc, tables
 from staffline.schema import LEAVE_REQUEST_STATUSES, LEAVE_REQUESTS, SPECS
 from staffline.sources.store import new_run_folder, write_table, write_tables
 from staffline.sources.tables import table_path, typed_table_scan
 
-# Largest dimension (leave policies) paired with every employee by broadcast.
-MAX_BROADCAST_POLICIES = 10_000
+# Most leave policies that may be paired with every employee; the policies
+# travel inside the plan, so the bound keeps that plan small.
+MAX_POLICIES = 1_000
 
 
 def approved(status: str = "status"):
@@ -447,15 +448,12 @@ FROM leave_balances b LEFT JOIN leave_types t ON t.id = b.leave_type_id
 
 
 def _policies(leave_types: DataFrame) -> DataFrame:
-    n = leave_types.count()
-    if n > MAX_BROADCAST_POLICIES:
-        raise ValueError(f"{n} leave policies exceed the broadcast bound {MAX_BROADCAST_POLICIES}")
-    return F.broadcast(leave_types.select(F.col("id").alias("leave_type_id"), F.col("name").alias("_tname")))
+    return leave_types.select(F.col("id").alias("leave_type_id"), F.col("name").alias("_tname"))
 
 
 def missing_balances(employees: DataFrame, leave_types: DataFrame, balances: DataFrame, now: dt.datetime = NOW) -> DataFrame:
     """New balance rows for every employee and policy pair without one, at the entitlement."""
-    pairs = employees.select(F.col("id").alias("employee_id")).crossJoin(_policies(leave_types))
+    pairs = each_with(employees.select(F.col("id").alias("employee_id")), _policies(leave_types), MAX_POLICIES)
     missing = pairs.join(balances.select("employee_id", "leave_type_id"), ["employee_id", "leave_type_id"], "left_anti")
     rows = missing.select(
         "employee_id", "leave_type_id", entitlement("_tname").alias("balance_days"), F.lit(now).alias("updated_at")
@@ -492,7 +490,7 @@ def open_named_balances(
         .distinct()
     )
     opened_types = leave_types.filter(text_in("name", ["Annual", "Sick"])).select(F.col("id").alias("leave_type_id"), F.col("name").alias("_tname"))
-    wanted = people.crossJoin(F.broadcast(opened_types))
+    wanted = each_with(people, opened_types, MAX_POLICIES)
     new_pairs = wanted.join(balances.select("employee_id", "leave_type_id"), ["employee_id", "leave_type_id"], "left_anti")
     rows = new_pairs.select("employee_id", "leave_type_id", entitlement("_tname").alias("balance_days"), F.lit(now).alias("updated_at"))
     added = append_with_ids(balances, rows, ["employee_id", "leave_type_id"]).select(*balances.columns)

@@ -313,14 +313,14 @@ def account_candidates(
     """An active EMPLOYEE login per employee without one, flagged where usernames clash."""
     linked = accounts.filter(F.col("employee_id").isNotNull()).select(F.col("employee_id").alias("id"))
     missing = employees.join(linked, "id", "left_anti")
-    role = roles.filter(same_text("name", F.lit("EMPLOYEE"))).agg(F.min("id").alias("role_id"))
+    role_id = roles.filter(same_text("name", F.lit("EMPLOYEE"))).agg(F.min("id")).first()[0]
     cand = missing.select(
         F.col("id").alias("employee_id"),
         F.lower(F.substring_index("email", "@", 1)).alias("username"),
         "email",
     )
-    # ``role`` is a global aggregate: exactly one row.
-    cand = cand.crossJoin(F.broadcast(role))
+    # The role is one value of a global aggregate, NULL when no EMPLOYEE role exists.
+    cand = cand.withColumn("role_id", F.lit(role_id).cast(roles.schema["id"].dataType))
     # Clashes: with an existing username, or with another candidate's.
     existing = accounts.select(folded("username").alias("_uk")).distinct().withColumn("_taken", F.lit(True))
     per_cand = cand.groupBy(folded("username").alias("_uk")).agg(F.count(F.lit(1)).alias("_same"))
