@@ -147,38 +147,43 @@ FROM r
 def overlapping_pairs(requests: DataFrame) -> DataFrame:
     """Pairs of live requests of one employee whose ranges share a day.
 
-    Requests are replicated into the months they touch and paired only
-    within an (employee, month) bucket, each pair reported in the month its
-    overlap starts. An employee's requests are never paired all against all.
+    Of two overlapping requests, the one that starts later (or, on the same
+    day, has the larger id) starts on a day inside the other's range. So each
+    request is joined on (employee, day) with the requests that start on one
+    of its days: every candidate pair overlaps and each pair appears once,
+    with no all-against-all pairing inside an employee. A request's days are
+    only spread up to the employee's last start, so an open-ended range
+    adds no more rows than the employee's span of requests.
     """
     live = requests.filter(
         text_in("status", ["PENDING", "APPROVED"])
         & F.col("start_date").isNotNull()
         & F.col("end_date").isNotNull()
         & (F.col("start_date") <= F.col("end_date"))
-    ).select(
-        "id",
+    ).select("id", "employee_id", "start_date", "end_date")
+    last_start = live.groupBy("employee_id").agg(F.max("start_date").alias("_last_start"))
+    spread = live.join(last_start, "employee_id").select(
+        F.col("id").alias("a_id"),
         "employee_id",
-        "start_date",
-        "end_date",
-        F.explode(F.sequence(month_start("start_date"), month_start("end_date"), F.expr("INTERVAL 1 MONTH"))).alias("bucket"),
-    )
-    a = live.alias("a")
-    b = live.alias("b")
-    cond = (
-        (F.col("a.employee_id") == F.col("b.employee_id"))
-        & (F.col("a.bucket") == F.col("b.bucket"))
-        & (F.col("a.id") < F.col("b.id"))
-        & (F.col("a.start_date") <= F.col("b.end_date"))
-        & (F.col("b.start_date") <= F.col("a.end_date"))
-    )
-    start = F.greatest("a.start_date", "b.start_date")
-    end = F.least("a.end_date", "b.end_date")
-    return a.join(b, cond).filter(month_start(start) == F.col("a.bucket")).select(
-        F.col("a.id").alias("id_a"),
-        F.col("b.id").alias("id_b"),
-        F.col("a.employee_id").alias("employee_id"),
-        (F.datediff(end, start) + F.lit(1)).cast("bigint").alias("overlap_days"),
+        F.col("start_date").alias("a_start"),
+        F.col("end_date").alias("a_end"),
+        F.explode(F.sequence("start_date", F.least("end_date", "_last_start"))).alias("day"),
+    )
+    starts = live.select(
+        F.col("id").alias("b_id"),
+        "employee_id",
+        F.col("start_date").alias("day"),
+        F.col("end_date").alias("b_end"),
+    )
+    pairs = spread.join(starts, ["employee_id", "day"]).filter(
+        (F.col("day") > F.col("a_start")) | (F.col("b_id") > F.col("a_id"))
+    )
+    end = F.least("a_end", "b_end")
+    return pairs.select(
+        F.least("a_id", "b_id").cast("bigint").alias("id_a"),
+        F.greatest("a_id", "b_id").cast("bigint").alias("id_b"),
+        F.col("employee_id").cast("bigint").alias("employee_id"),
+        (F.datediff(end, F.col("day")) + F.lit(1)).cast("bigint").alias("overlap_days"),
     )
 
 

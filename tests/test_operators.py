@@ -182,6 +182,8 @@ def test_overlaps_and_absence_match_brute_force(spark):
         rows.append((i, rnd.randrange(1, 12), 1, s, e, None, status, None, None, dt.datetime(2023, 1, 1), dt.datetime(2023, 1, 1)))
     rows.append((1000, 3, 1, D(2023, 1, 1), D(2023, 1, 1), None, "APPROVED", None, None, dt.datetime(2023, 1, 1), dt.datetime(2023, 1, 1)))
     rows.append((1001, 3, 1, D(2023, 1, 1), D(2023, 1, 1), None, "APPROVED", None, None, dt.datetime(2023, 1, 1), dt.datetime(2023, 1, 1)))
+    # An open-ended range overlaps every later request of its employee.
+    rows.append((1002, 5, 1, D(2023, 2, 1), D(2999, 12, 31), None, "PENDING", None, None, dt.datetime(2023, 1, 1), dt.datetime(2023, 1, 1)))
     req = spark.createDataFrame(rows, SPECS["leave_requests"].struct)
 
     live = [r for r in rows if r[6].lower() in ("approved", "pending") and r[3] <= r[4]]
