@@ -1,5 +1,7 @@
 """Each report equals its reference SQL run by DuckDB over the same tables."""
 
+import os
+
 import pytest
 
 from staffline.plans import cases, checks, leave, org, payroll, staff
@@ -34,3 +36,10 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_report_matches_sql(spark, sf01, query, sql):
     assert_same(query(spark, sf01), duck(sf01), sql)
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_report_matches_sql_on_odd_rows(spark, data_root, query, sql):
+    """The same comparisons on a small copy of the tables with NULLs, repeated rows and repeated keys."""
+    odd = os.path.join(data_root, "odd")
+    assert_same(query(spark, odd), duck(odd), sql)
