@@ -39,50 +39,28 @@ def running_count(df: DataFrame, group_cols: list[str], sort_cols: list[str], fl
     """Add ``out_col``: rows with ``flag_col`` = 1 that come before each row in its group.
 
     Rows are ordered by ``sort_cols`` inside a group; ``sort_cols`` must make
-    the order total, so reruns of a partition give the same answer. The
-    sorted frame is checkpointed, which fixes partition contents for both
-    passes and for retried tasks.
+    the order total. One Arrow pass over the globally sorted rows yields each
+    row's count within its partition and, per partition, the flag totals of
+    its first and last group, the only groups that can cross its borders.
+    That output is checkpointed, so the counts and the totals come from the
+    same partition contents even when tasks are retried.
     """
     spark = df.sparkSession
     shared_root(spark)
-    ordered = df.orderBy(*group_cols, *sort_cols).checkpoint(eager=True)
+    ordered = df.orderBy(*group_cols, *sort_cols)
     in_schema = ordered.schema
-    local_schema = T.StructType(
-        list(in_schema.fields)
-        + [T.StructField("_pid", T.IntegerType(), False), T.StructField("_local", T.LongType(), False)]
+    names = [f.name for f in in_schema.fields]
+    out_schema = T.StructType(
+        [T.StructField(f.name, f.dataType, True) for f in in_schema.fields]
+        + [
+            T.StructField("_pid", T.IntegerType(), False),
+            T.StructField("_local", T.LongType(), False),
+            T.StructField("_edge", T.IntegerType(), False),
+            T.StructField("_total", T.LongType(), False),
+        ]
     )
 
-    def local_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pid = TaskContext.get().partitionId()
-        carry_key, carry = None, 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            flags = pdf[flag_col].astype("int64").to_numpy()
-            gid = _group_ids(pdf, group_cols)
-            before = pd.Series(flags).groupby(gid).cumsum().to_numpy() - flags
-            continued = carry_key is not None and _key_at(pdf, group_cols, 0) == carry_key
-            if continued:
-                before[gid == 1] += carry
-            last = gid[-1]
-            carry = int(flags[gid == last].sum()) + (carry if continued and last == 1 else 0)
-            carry_key = _key_at(pdf, group_cols, len(pdf) - 1)
-            out = pdf.copy()
-            out["_pid"] = pid
-            out["_local"] = before
-            yield out
-
-    local = ordered.mapInPandas(local_counts, local_schema)
-
-    # The first and the last group of a partition are the only ones that can
-    # cross its borders; summarise those, two rows per partition at most.
-    edge_schema = T.StructType(
-        [T.StructField("_pid", T.IntegerType(), False), T.StructField("_edge", T.IntegerType(), False)]
-        + [in_schema[c] for c in group_cols]
-        + [T.StructField("_total", T.LongType(), False)]
-    )
-
-    def edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pid = TaskContext.get().partitionId()
         first_key = last_key = None
         first_total = last_total = 0
@@ -90,12 +68,16 @@ def running_count(df: DataFrame, group_cols: list[str], sort_cols: list[str], fl
         for pdf in batches:
             if pdf.empty:
                 continue
+            flags = pdf[flag_col].astype("int64").to_numpy()
             gid = _group_ids(pdf, group_cols)
-            sums = pd.Series(pdf[flag_col].astype("int64").to_numpy()).groupby(gid).sum()
+            sums = pd.Series(flags).groupby(gid).sum()
+            before = pd.Series(flags).groupby(gid).cumsum().to_numpy() - flags
             head = _key_at(pdf, group_cols, 0)
             if first_key is None:
                 first_key = last_key = head
             if head == last_key:
+                # The batch's first group continues the previous batch's last one.
+                before[gid == 1] += last_total
                 last_total += int(sums.loc[1])
             else:
                 first_closed = True
@@ -105,14 +87,25 @@ def running_count(df: DataFrame, group_cols: list[str], sort_cols: list[str], fl
             if gid[-1] > 1:
                 first_closed = True
                 last_key, last_total = _key_at(pdf, group_cols, len(pdf) - 1), int(sums.loc[gid[-1]])
+            out = pdf.copy()
+            out["_pid"] = pid
+            out["_local"] = before
+            out["_edge"] = -1
+            out["_total"] = 0
+            yield out
         if first_key is None:
             return
-        rows = [(pid, 0, *first_key, first_total)]
-        if first_closed:
-            rows.append((pid, 1, *last_key, last_total))
-        yield pd.DataFrame(rows, columns=["_pid", "_edge", *group_cols, "_total"])
-
-    edge_rows = ordered.mapInPandas(edges, edge_schema)
+        edges = [(0, first_key, first_total)] + ([(1, last_key, last_total)] if first_closed else [])
+        rows = []
+        for edge, key, total in edges:
+            values = dict.fromkeys(names)
+            values.update(zip(group_cols, key))
+            rows.append({**values, "_pid": pid, "_local": 0, "_edge": edge, "_total": total})
+        yield pd.DataFrame(rows, columns=[*names, "_pid", "_local", "_edge", "_total"])
+
+    counted = ordered.mapInPandas(counts, out_schema).checkpoint(eager=True)
+    local = counted.filter(F.col("_edge") < 0)
+    edge_rows = counted.filter(F.col("_edge") >= 0).select("_pid", "_edge", *group_cols, "_total")
     # A group's offset in a partition is what it holds in all earlier
     # partitions; a group has at most one edge row per partition.
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
