@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staffline.operators.merge import flag_present
 from staffline.schema import HR_TABLES, TableSpec
 
 
@@ -25,22 +26,6 @@ class DeleteResult:
     blockers: DataFrame | None  # restrict references: parent id and blocking rows
 
 
-def _flag_refs(df: DataFrame, column: str, doomed: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: the row's ``column`` names a doomed id.
-
-    NULL references never match, but as one shared join key they would all
-    land in one task; they are keyed by a hash of their own row id instead,
-    next to a marker that keeps them from matching any id.
-    """
-    is_null = F.col(column).isNull()
-    keyed = df.withColumn("_k_null", is_null).withColumn(
-        "_k", F.when(is_null, F.xxhash64(F.col("id"))).otherwise(F.col(column).cast("bigint"))
-    )
-    gone = doomed.select(F.lit(False).alias("_g_null"), "_gone")
-    joined = keyed.join(gone, (keyed["_k_null"] == gone["_g_null"]) & (keyed["_k"] == gone["_gone"]), "left")
-    return joined.withColumn(flag, F.col("_gone").isNotNull()).drop("_gone", "_g_null", "_k", "_k_null")
-
-
 def restrict_blockers(tables: Mapping[str, DataFrame], parent: str, ids: DataFrame, specs=HR_TABLES) -> DataFrame:
     """Per deleted id, the rows of restricting references that still point to it."""
     ids = ids.select(F.col("id").cast("bigint").alias("id")).distinct()
@@ -87,7 +72,7 @@ def propagate_delete(
             drop_flags.append("_d_id")
         for fk in cascades:
             flag = f"_d_{fk.column}"
-            flagged = _flag_refs(flagged, fk.column, doomed, flag)
+            flagged = flag_present(flagged, fk.column, doomed, flag)
             drop_flags.append(flag)
         removed = F.lit(False)
         for f_ in drop_flags:
@@ -96,7 +81,7 @@ def propagate_delete(
         null_flags = []
         for fk in nulls:
             flag = f"_n_{fk.column}"
-            flagged = _flag_refs(flagged, fk.column, doomed, flag).withColumn(flag, F.col(flag) & ~F.col("_removed"))
+            flagged = flag_present(flagged, fk.column, doomed, flag).withColumn(flag, F.col(flag) & ~F.col("_removed"))
             null_flags.append((fk.column, flag))
 
         new_cols = []

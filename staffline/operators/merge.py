@@ -56,6 +56,22 @@ def each_with(rows: DataFrame, dim: DataFrame, bound: int) -> DataFrame:
     return rows.select(*rows.columns, F.explode(arr).alias("_each")).select(*rows.columns, *[F.col(f"_each.{f.name}").alias(f.name) for f in fields])
 
 
+def flag_present(df: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFrame:
+    """Add boolean ``flag``: the row's ``column`` is one of ``ids`` (one column of distinct values).
+
+    A NULL never matches, but as one shared join key all NULL rows would land
+    in one task; they are keyed by a hash of their own ``id`` instead, next
+    to a marker that keeps them from matching any value.
+    """
+    is_null = F.col(column).isNull()
+    keyed = df.withColumn("_k_null", is_null).withColumn(
+        "_k", F.when(is_null, F.xxhash64(F.col("id"))).otherwise(F.col(column).cast("bigint"))
+    )
+    known = ids.select(F.lit(False).alias("_v_null"), F.col(ids.columns[0]).cast("bigint").alias("_v"))
+    joined = keyed.join(known, (keyed["_k_null"] == known["_v_null"]) & (keyed["_k"] == known["_v"]), "left")
+    return joined.withColumn(flag, F.col("_v").isNotNull()).drop("_v", "_v_null", "_k", "_k_null")
+
+
 def lookup_by_name(values: DataFrame, value_col: str, dim: DataFrame, dim_name: str = "name") -> DataFrame:
     """Resolve distinct text values against a dimension by folded name.
 

@@ -22,7 +22,7 @@ from staffline.functions.dates import (
     weekdays_between,
 )
 from staffline.functions.text import entitlement, folded, pick_by_index, same_text, sorted_problems, text_in
-from staffline.operators.merge import append_with_ids, each_with, insert_if_absent
+from staffline.operators.merge import append_with_ids, each_with, flag_present, insert_if_absent
 from staffline.plans.common import AS_OF, CENTRAL_APPROVER, NOW, midnight_utc, tables
 from staffline.schema import LEAVE_REQUEST_STATUSES, LEAVE_REQUESTS, SPECS
 from staffline.sources.store import new_run_folder, write_table, write_tables
@@ -582,23 +582,20 @@ def leave_accrual_projection(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_flags(requests: DataFrame, employees: DataFrame, leave_types: DataFrame) -> DataFrame:
     """Requests with ``reasons`` (sorted rule names, empty when valid)."""
-    emp = employees.select(F.col("id").alias("_eid")).distinct()
-    appr = employees.select(F.col("id").alias("_aid")).distinct()
-    typ = leave_types.select(F.col("id").alias("_tid")).distinct()
-    j = (
-        requests.join(emp, requests["employee_id"] == emp["_eid"], "left")
-        .join(typ, requests["leave_type_id"] == typ["_tid"], "left")
-        .join(appr, requests["approver_id"] == appr["_aid"], "left")
-    )
+    emp = employees.select("id").distinct()
+    typ = leave_types.select("id").distinct()
+    j = flag_present(requests, "employee_id", emp, "_has_emp")
+    j = flag_present(j, "leave_type_id", typ, "_has_type")
+    j = flag_present(j, "approver_id", emp, "_has_appr")
     required = ["employee_id", "leave_type_id", "start_date", "end_date", "status", "created_at", "updated_at"]
     not_null = F.lit(False)
     for c in required:
         not_null = not_null | F.col(c).isNull()
     domain = F.col("status").isNotNull() & ~text_in("status", LEAVE_REQUEST_STATUSES)
     orphan = (
-        (F.col("employee_id").isNotNull() & F.col("_eid").isNull())
-        | (F.col("leave_type_id").isNotNull() & F.col("_tid").isNull())
-        | (F.col("approver_id").isNotNull() & F.col("_aid").isNull())
+        (F.col("employee_id").isNotNull() & ~F.col("_has_emp"))
+        | (F.col("leave_type_id").isNotNull() & ~F.col("_has_type"))
+        | (F.col("approver_id").isNotNull() & ~F.col("_has_appr"))
     )
     computed = generated_leave_days("start_date", "end_date")
     overflow = leave_days_overflow("start_date", "end_date")
