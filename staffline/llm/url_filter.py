@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 NGRAMS = (3, 4, 5)
 BUCKETS = 1 << 14
-HASHING = HashingTF(numFeatures=BUCKETS, binary=True, inputCol="ngrams", outputCol="features")
 
 RULES = (
     ("com/", "allow"),
@@ -48,6 +47,15 @@ BLOCKED_URLS = (
     "http://ad-track-pixel.example/ads/banner",
     "http://spam-links-farm.example/seo/backlinks",
     "http://link-farm.example/spam/submit",
+    "http://casino-lucky.example/roulette",
+    "http://m.casino-spin.example/blackjack",
+    "http://bets-live.example/casino/offers",
+    "http://discount-pills.example/cheap/shipping",
+    "http://adult-dating.example/chat",
+    "http://www.adult-x.example/gallery",
+    "http://ads-network.example/popunder",
+    "http://cdn.track-ads.example/pixel",
+    "http://spam-farm.example/guestbook",
 )
 ALLOWED_URLS = (
     "https://www.city-library.example/catalogue/books",
@@ -74,6 +82,14 @@ ALLOWED_URLS = (
     "https://theatre.example/plays/season",
     "https://www.science-journal.example/issues/biology",
     "https://maps.example/regions/north",
+    "https://city-hall.example/permits",
+    "https://www.art-museum.example/visit",
+    "https://data-archive.example/census/tables",
+    "https://river-valley-school.example/timetable",
+    "https://tree-nursery.example/apples",
+    "https://old-town-choir.example/concerts",
+    "https://blog.bird-watching.example/herons",
+    "https://state-library.example/maps",
 )
 
 
@@ -110,7 +126,8 @@ def _ngrams(text: Column, mark: str) -> Column:
 
 def with_features(urls: DataFrame) -> DataFrame:
     """Adds hashed n-gram ``features`` to rows with ``host`` and ``path``."""
-    return HASHING.transform(urls.withColumn("ngrams", F.concat(_ngrams(F.col("host"), "^"), _ngrams(F.col("path"), "|"))))
+    hashing = HashingTF(numFeatures=BUCKETS, binary=True, inputCol="ngrams", outputCol="features")
+    return hashing.transform(urls.withColumn("ngrams", F.concat(_ngrams(F.col("host"), "^"), _ngrams(F.col("path"), "|"))))
 
 
 def labelled_urls(spark: SparkSession, allowed: Sequence[str] = ALLOWED_URLS, blocked: Sequence[str] = BLOCKED_URLS) -> DataFrame:
@@ -122,8 +139,9 @@ def labelled_urls(spark: SparkSession, allowed: Sequence[str] = ALLOWED_URLS, bl
 def train(labelled: DataFrame) -> LogisticRegressionModel:
     """Fit the classifier to ``url, blocked`` (0 or 1)."""
     urls = labelled.select(host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), F.col("blocked").cast("double").alias("label"))
-    fit = LogisticRegression(regParam=0.0005, maxIter=30, standardization=False, aggregationDepth=2)
-    return fit.fit(with_features(urls).select("features", "label").coalesce(1))
+    # A blocked URL weighs double, as there are fewer of them to learn from.
+    rows = with_features(urls).select("features", "label", (F.col("label") + 1).alias("weight"))
+    return LogisticRegression(regParam=0.001, maxIter=30, standardization=False, weightCol="weight").fit(rows.coalesce(1))
 
 
 def judge(pages: DataFrame, model: LogisticRegressionModel, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
