@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 
 from staffline.llm.arrow_text import decoded, text_portions
 from staffline.llm.gru import GatedNetwork, word_features
-from staffline.llm.language_id import held_out
+from staffline.llm.samples import held_out, sample_by_kind
 from staffline.llm.words import LETTERS, WordTable
 
 WINDOW, STRIDE = 40, 30
 THRESHOLD = 0.3
-# At most so many labelled texts of each kind are learned from, of at most this length.
+# About so many labelled texts of each kind are learned from, of at most this length.
 SAMPLE_TOXIC, SAMPLE_CLEAN, SAMPLE_CHARS = 800, 1_600, 6_000
 LEAST_EPOCHS, LEAST_STEPS, BATCH, RATE = 6, 100, 256, 0.015
 
@@ -146,18 +146,15 @@ def keep_clean(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit a model on a bounded sample of the labelled rows that are not held out.
 
-    The sample takes up to ``SAMPLE_TOXIC`` and ``SAMPLE_CLEAN`` texts of up to
-    ``SAMPLE_CHARS`` characters, in the order of a hash of their text.
+    The sample takes about ``SAMPLE_TOXIC`` and ``SAMPLE_CLEAN`` labels and leaves
+    out those of texts with more than ``SAMPLE_CHARS`` characters.
     """
-    known = labels.filter("toxic IS NOT NULL").select("doc_id", "toxic").filter(~held_out(4, 2))
-    rows = docs.select("doc_id", "text").filter(F.length("text") <= SAMPLE_CHARS).join(known, "doc_id")
-    rows = rows.select("text", "toxic", F.xxhash64("text").alias("mark"))
-    texts, marks = [], []
-    for kind, most in ((1, SAMPLE_TOXIC), (0, SAMPLE_CLEAN)):
-        for row in rows.filter(F.col("toxic") == kind).orderBy("mark", "text").limit(most).collect():
-            texts.append(row["text"])
-            marks.append(kind)
-    return train(texts, marks)
+    known = labels.select("doc_id", "toxic").filter(~held_out(4, 2))
+    chosen = sample_by_kind(known, "toxic", {1: SAMPLE_TOXIC, 0: SAMPLE_CLEAN})
+    # The sample's size bounds the broadcast; texts stay where they are.
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").filter(F.length("text") <= SAMPLE_CHARS)
+    found = sorted((r["toxic"], r["text"]) for r in rows.limit(4 * (SAMPLE_TOXIC + SAMPLE_CLEAN)).collect())
+    return train([text for _, text in found], [toxic for toxic, _ in found])
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
