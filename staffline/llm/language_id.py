@@ -19,17 +19,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.llm.arrow_text import decoded, text_portions
+from staffline.llm.samples import held_out, sample_by_kind
 from staffline.llm.words import LETTERS, WordTable, ngram_buckets
 
 UNDETERMINED = "und"
 NGRAMS = (1, 2, 3, 4)
 BUCKETS = 1 << 16
 SWITCH_PENALTY = 12.0
-# At most this many texts per language are learned from, of at most this length.
+# About this many texts per language are learned from, of at most this length.
 SAMPLE_PER_LANGUAGE = 400
 SAMPLE_CHARS = 20_000
 
@@ -212,21 +213,15 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least_share: float =
     return docs.mapInArrow(run, docs.schema)
 
 
-def held_out(folds: int, fold: int) -> Column:
-    """Whether a row belongs to the fold that no model learns from."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
-
-
 def learn(docs: DataFrame) -> LanguageModel:
     """Fit a model on a bounded sample of the rows that have a ``lang`` and are not held out.
 
-    The sample takes ``SAMPLE_PER_LANGUAGE`` texts per language, of up to
-    ``SAMPLE_CHARS`` characters, in the order of a hash of their text.
+    The sample takes about ``SAMPLE_PER_LANGUAGE`` texts per language and leaves
+    out those of more than ``SAMPLE_CHARS`` characters.
     """
-    usable = docs.filter(F.col("lang").isNotNull() & ~held_out(5, 0) & F.length("text").between(1, SAMPLE_CHARS))
-    order = Window.partitionBy("lang").orderBy("mark", "text")
-    rows = usable.select("lang", "text", F.xxhash64("text").alias("mark")).withColumn("n", F.row_number().over(order))
-    rows = rows.filter(F.col("n") <= SAMPLE_PER_LANGUAGE).select("text", "lang").collect()
+    known = docs.select("doc_id", "lang", "text").filter(~held_out(5, 0))
+    rows = sample_by_kind(known, "lang", SAMPLE_PER_LANGUAGE).filter(F.length("text") <= SAMPLE_CHARS).collect()
+    rows.sort(key=lambda r: (r["lang"], r["text"]))
     return train([r["text"] for r in rows], [r["lang"] for r in rows])
 
 
