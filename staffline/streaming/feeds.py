@@ -13,24 +13,16 @@ from staffline.sources.tables import table_path
 from staffline.streaming.state import run_to_state, table_stream
 
 
-# How long after its first delivery a redelivered copy may still arrive.
-REDELIVERY_WINDOW = "7 days"
-
-
 def newest_person_state(feed: DataFrame) -> DataFrame:
     """Per person (trimmed, lower-cased email): newest message by ``change_seq`` and message count.
 
     Works on a stream or a batch. Redelivered copies are dropped by
     ``change_seq`` first, so ``messages`` counts distinct changes; the newest
-    message wins whatever order messages arrive in. Copies are identical
-    rows, arrival time included, so on a stream the dedup state is keyed by
-    (``change_seq``, ``received_at``) under a watermark on arrival time and
-    is evicted after ``REDELIVERY_WINDOW`` instead of growing with the feed.
+    message wins whatever order messages or files arrive in. A copy may come
+    at any time, so a stream remembers every ``change_seq``: that state is
+    spread evenly over all tasks and kept on disk.
     """
-    if feed.isStreaming:
-        distinct = feed.withWatermark("received_at", REDELIVERY_WINDOW).dropDuplicates(["change_seq", "received_at"])
-    else:
-        distinct = feed.dropDuplicates(["change_seq"])
+    distinct = feed.dropDuplicates(["change_seq"])
     latest = F.max(F.struct("change_seq", "first_name", "last_name", "department_name", "status", "changed_at"))
     agg = distinct.groupBy(email_key("email").alias("email_key")).agg(latest.alias("_n"), F.count(F.lit(1)).alias("messages"))
     return agg.select(

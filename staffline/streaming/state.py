@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from staffline.sources.tables import conform
 from staffline.schema import TableSpec
 
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def table_stream(spark: SparkSession, path: str, spec: TableSpec, files_per_batch: int = 1) -> DataFrame:
+
+def table_stream(spark: SparkSession, path: str, spec: TableSpec, files_per_batch: int = 10_000) -> DataFrame:
     """A Parquet table (file or folder) read as a stream, conformed to its declared schema.
 
     The stored schema is taken from the files once, so a mistyped column
@@ -53,6 +55,8 @@ def run_to_state(updates: DataFrame, keys: list[str], run_folder: str) -> DataFr
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
+    # State grows with the distinct keys, so it lives on disk rather than in memory.
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", DISK_STATE)
     query = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", f"{run_folder}/checkpoint")

@@ -1,11 +1,14 @@
 """Streamed feed state against the same computation over the whole table as a batch."""
 
 import datetime as dt
+import os
 import random
+import shutil
 import tempfile
 
 from staffline.schema import SPECS
-from staffline.streaming.feeds import ingest_feed, newest_person_state
+from staffline.sources.tables import load_tables
+from staffline.streaming.feeds import ingest_feed, newest_person_state, status_counts, stream_status_counts
 
 
 def test_streamed_state_equals_batch_state(spark):
@@ -31,3 +34,38 @@ def test_streamed_state_equals_batch_state(spark):
     want = {tuple(r) for r in newest_person_state(df).collect()}
     assert first == want
     assert again == want
+
+
+def _in_pieces(df, folder, order):
+    """Eight files split by ``order``, the latest rows in the oldest file."""
+    parts = tempfile.mkdtemp(prefix="parts-")
+    df.repartitionByRange(8, order).write.mode("overwrite").parquet(parts)
+    files = sorted(f for f in os.listdir(parts) if f.endswith(".parquet"))
+    os.makedirs(folder)
+    for n, name in enumerate(files):
+        yield os.path.join(parts, name), os.path.join(folder, name), 1_700_000_000 - 1000 * n
+
+
+def _stream_with_restart(pieces, run):
+    """Run once on half of the files, then again with the rest."""
+    pieces = list(pieces)
+    for half in (pieces[4:], pieces[:4]):
+        for source, target, time in half:
+            shutil.copy(source, target)
+            os.utime(target, (time, time))
+        result = {tuple(r) for r in run().collect()}
+    return result
+
+
+def test_files_against_arrival_order_lose_nobody(spark, sf01):
+    feed = load_tables(spark, sf01, ["staff_changes"])["staff_changes"]
+    folder, run = tempfile.mkdtemp(prefix="feed-") + "/staff_changes", tempfile.mkdtemp(prefix="run-")
+    found = _stream_with_restart(_in_pieces(feed, folder, "received_at"), lambda: ingest_feed(spark, folder, run))
+    assert found == {tuple(r) for r in newest_person_state(feed).collect()}
+
+
+def test_status_counts_survive_a_restart(spark, sf01):
+    requests = load_tables(spark, sf01, ["leave_requests"])["leave_requests"]
+    folder, run = tempfile.mkdtemp(prefix="requests-") + "/leave_requests", tempfile.mkdtemp(prefix="run-")
+    found = _stream_with_restart(_in_pieces(requests, folder, "created_at"), lambda: stream_status_counts(spark, folder, run))
+    assert found == {tuple(r) for r in status_counts(requests).collect()}
