@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffline.functions.text import email_key, folded, normalised_status, same_text, sorted_problems
@@ -20,7 +20,7 @@ from staffline.operators.merge import append_with_ids, insert_if_absent, lookup_
 from staffline.operators.ordered import count_later_but_earlier
 from staffline.plans.common import AS_OF, NOW, tables
 from staffline.schema import SPECS
-from staffline.sources.store import new_run_folder, write_table, write_tables
+from staffline.sources.store import checkpointed, new_run_folder, write_table, write_tables
 
 FEED_COLUMNS = SPECS["staff_changes"].column_names
 
@@ -41,6 +41,63 @@ FROM staff_changes GROUP BY ALL
 """
 
 
+STATE = ("department_name", "role_name", "manager_email", "status")
+
+
+def state_periods(feed: DataFrame) -> DataFrame:
+    """One row per period in which a person's department, role, manager and status stayed the same.
+
+    Messages follow ``change_seq``; a state that returns later starts a new
+    period, and the last period of a person is open.
+    """
+    rows = feed.distinct().select(
+        email_key("email").alias("email_key"), "change_seq", "changed_at", *[F.lower(F.trim(c)).alias(c) for c in STATE]
+    )
+    person = Window.partitionBy("email_key").orderBy("change_seq")
+    state = F.struct(*STATE)
+    opens = ~F.lag(state).over(person).eqNullSafe(state)
+    numbered = rows.withColumn("opens", opens.cast("bigint")).withColumn("period", F.sum("opens").over(person))
+    first = F.min(F.struct("change_seq", "changed_at", *STATE)).alias("first")
+    periods = numbered.groupBy("email_key", "period").agg(first, F.count(F.lit(1)).alias("messages"))
+    following = F.lead("first.changed_at").over(Window.partitionBy("email_key").orderBy("period"))
+    return periods.select(
+        "email_key", "period", *[f"first.{c}" for c in STATE], F.col("first.changed_at").alias("valid_from"), following.alias("valid_to"), "messages"
+    )
+
+
+def staff_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the history table and return it."""
+    history = state_periods(tables(spark, folder, "staff_changes")["staff_changes"])
+    return write_table(history, new_run_folder(spark, "staff_history"), "staff_history")
+
+
+STAFF_HISTORY_SQL = """
+WITH rows AS (
+  SELECT DISTINCT * FROM staff_changes
+), texts AS (
+  SELECT lower(trim(email)) AS email_key, change_seq, changed_at, lower(trim(department_name)) AS department_name,
+         lower(trim(role_name)) AS role_name, lower(trim(manager_email)) AS manager_email, lower(trim(status)) AS status
+  FROM rows
+), marked AS (
+  SELECT *, row_number() OVER w AS n, lag(department_name) OVER w AS d, lag(role_name) OVER w AS r,
+         lag(manager_email) OVER w AS m, lag(status) OVER w AS s
+  FROM texts WINDOW w AS (PARTITION BY email_key ORDER BY change_seq)
+), numbered AS (
+  SELECT *, sum(CASE WHEN n = 1 OR d IS DISTINCT FROM department_name OR r IS DISTINCT FROM role_name
+                       OR m IS DISTINCT FROM manager_email OR s IS DISTINCT FROM status THEN 1 ELSE 0 END)
+            OVER (PARTITION BY email_key ORDER BY change_seq) AS period
+  FROM marked
+), periods AS (
+  SELECT email_key, period, min(department_name) AS department_name, min(role_name) AS role_name,
+         min(manager_email) AS manager_email, min(status) AS status, arg_min(changed_at, change_seq) AS valid_from, count(*) AS messages
+  FROM numbered GROUP BY email_key, period
+)
+SELECT email_key, period::BIGINT AS period, department_name, role_name, manager_email, status, valid_from,
+       lead(valid_from) OVER (PARTITION BY email_key ORDER BY period) AS valid_to, messages
+FROM periods
+"""
+
+
 def late_messages(feed: DataFrame) -> DataFrame:
     """Messages that arrived after a newer change of the same person had arrived.
 
@@ -342,26 +399,11 @@ def account_candidates(
     )
 
 
-class UsernameClash(RuntimeError):
-    """Provisioning stopped: derived usernames clash; nothing was written."""
-
-
-def provision_accounts(spark: SparkSession, folder: str, out_folder: str) -> DataFrame:
-    """Append the new accounts to ``out_folder`` only when no username clashes."""
-    t = tables(spark, folder, "employees", "user_accounts", "access_roles")
-    cand = account_candidates(t["employees"], t["user_accounts"], t["access_roles"])
-    clashes = cand.filter("clash").count()
-    if clashes:
-        raise UsernameClash(f"{clashes} derived usernames clash; no account written")
-    merged = t["user_accounts"].unionByName(cand.drop("clash"))
-    return write_table(merged, out_folder, "user_accounts")
-
-
 def provision_missing_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """The candidates with their clash flags; the accounts are written only when none clashes."""
     t = tables(spark, folder, "employees", "user_accounts", "access_roles")
     cand = account_candidates(t["employees"], t["user_accounts"], t["access_roles"])
-    stored = write_table(cand, new_run_folder(spark, "provision_missing_accounts"), "account_candidates")
+    stored = checkpointed(cand)
     if stored.filter("clash").isEmpty():
         write_table(t["user_accounts"].unionByName(stored.drop("clash")), new_run_folder(spark, "provision_missing_accounts"), "user_accounts")
     return stored

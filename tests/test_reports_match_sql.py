@@ -11,6 +11,7 @@ CASES = [
     (leave.recompute_leave_days, leave.RECOMPUTE_LEAVE_DAYS_SQL),
     (checks.check_enum_domain, checks.CHECK_ENUM_DOMAIN_SQL),
     (staff.dedupe_staff_changes, staff.DEDUPE_STAFF_CHANGES_SQL),
+    (staff.staff_history, staff.STAFF_HISTORY_SQL),
     (staff.late_staff_changes, staff.LATE_STAFF_CHANGES_SQL),
     (leave.absence_days_by_department_month, leave.ABSENCE_DAYS_BY_DEPARTMENT_MONTH_SQL),
     (leave.reset_leave_balances, leave.RESET_LEAVE_BALANCES_SQL),
