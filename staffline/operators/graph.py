@@ -16,6 +16,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staffline.sources.store import checkpointed
+
 
 class _Rounds:
     """Keeps one round's state: persisted, and checkpointed every few rounds."""
@@ -28,7 +30,7 @@ class _Rounds:
 
     def keep(self, df: DataFrame) -> DataFrame:
         self.n += 1
-        kept = df.checkpoint(eager=True) if self.n % self.CHECKPOINT_EVERY == 0 else df.persist()
+        kept = checkpointed(df) if self.n % self.CHECKPOINT_EVERY == 0 else df.persist()
         self.held.append(kept)
         return kept
 
@@ -38,10 +40,6 @@ class _Rounds:
         self.held.clear()
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
-
-
 def _absorb(nodes: DataFrame) -> DataFrame:
     """Follow ``nxt`` pointers until an absorbing node (``nxt`` NULL) is reached.
 
@@ -83,7 +81,7 @@ def _absorb(nodes: DataFrame) -> DataFrame:
         if counts.get(True, 0) == finished:
             break
         finished = counts.get(True, 0)
-    out = _cut(st.select("id", F.when(F.col("fin"), F.col("jump")).alias("last"), "dist", "fin"))
+    out = checkpointed(st.select("id", F.when(F.col("fin"), F.col("jump")).alias("last"), "dist", "fin"))
     rounds.release()
     return out
 
@@ -94,11 +92,11 @@ def _ring_nodes(ring_succ: DataFrame) -> DataFrame:
     The image of ``succ^(2^k)`` shrinks until it is exactly the set of ring
     nodes; it is stable from the first round where it stops shrinking.
     """
-    j = _cut(ring_succ.select("id", F.col("nxt").alias("j")))
+    j = checkpointed(ring_succ.select("id", F.col("nxt").alias("j")))
     size = j.select("j").distinct().count()
     while True:
         t = j.select(F.col("id").alias("tid"), F.col("j").alias("tj"))
-        j2 = _cut(j.join(t, j["j"] == t["tid"]).select("id", F.col("tj").alias("j")))
+        j2 = checkpointed(j.join(t, j["j"] == t["tid"]).select("id", F.col("tj").alias("j")))
         new_size = j2.select("j").distinct().count()
         j = j2
         if new_size == size:
@@ -111,10 +109,10 @@ def _ring_labels(ring: DataFrame) -> DataFrame:
     """``id, ring_id, ring_len`` for ring nodes (``id, nxt`` with ``nxt`` on the same ring)."""
     n = ring.count()
     rounds = max(1, math.ceil(math.log2(max(n, 2)))) + 1
-    st = _cut(ring.select("id", F.col("nxt").alias("jump"), F.least("id", "nxt").alias("lab")))
+    st = checkpointed(ring.select("id", F.col("nxt").alias("jump"), F.least("id", "nxt").alias("lab")))
     for _ in range(rounds):
         t = st.select(F.col("id").alias("tid"), F.col("jump").alias("tjump"), F.col("lab").alias("tlab"))
-        st = _cut(st.join(t, st["jump"] == t["tid"]).select("id", F.col("tjump").alias("jump"), F.least("lab", "tlab").alias("lab")))
+        st = checkpointed(st.join(t, st["jump"] == t["tid"]).select("id", F.col("tjump").alias("jump"), F.least("lab", "tlab").alias("lab")))
     sizes = st.groupBy("lab").agg(F.count(F.lit(1)).alias("ring_len"))
     return st.join(sizes, "lab").select("id", F.col("lab").alias("ring_id"), "ring_len")
 
@@ -136,7 +134,7 @@ def chain_walk(employees: DataFrame) -> DataFrame:
         F.col("pid").alias("nxt"),
         F.when(F.col("mgr").isNull(), F.lit("root")).when(F.col("pid").isNull(), F.lit("orphan")).alias("kind"),
     )
-    linked = _cut(linked)
+    linked = checkpointed(linked)
     walked = _absorb(linked.select("id", "nxt"))
     kinds = linked.select(F.col("id").alias("kid"), F.col("kind").alias("end_kind"))
     finished = (
@@ -145,7 +143,7 @@ def chain_walk(employees: DataFrame) -> DataFrame:
         .select("id", F.col("dist").alias("depth"), F.col("last").alias("top_id"), F.col("end_kind").alias("ends"))
     )
     ringish = walked.filter("NOT fin").select("id").join(linked.select("id", "nxt"), "id")
-    ringish = _cut(ringish)
+    ringish = checkpointed(ringish)
     if ringish.isEmpty():
         return finished
     ring_ids = _ring_nodes(ringish)
@@ -177,8 +175,8 @@ def ancestor_pairs(employees: DataFrame, walk: DataFrame) -> DataFrame:
     succ = base.join(ids, base["mgr"] == ids["pid"]).select("id", F.col("pid").alias("j"))
     depth = walk.select("id", "depth")
     max_depth = depth.agg(F.max("depth")).first()[0] or 0
-    pairs = _cut(succ.join(depth, "id").filter(F.col("depth") >= 1).select("id", F.col("j").alias("anc"), F.lit(1).cast("bigint").alias("step")))
-    jump = _cut(succ)
+    pairs = checkpointed(succ.join(depth, "id").filter(F.col("depth") >= 1).select("id", F.col("j").alias("anc"), F.lit(1).cast("bigint").alias("step")))
+    jump = checkpointed(succ)
     span = 1
     while span < max_depth:
         src = jump.join(depth, "id").filter(F.col("depth") > F.lit(span))
@@ -187,8 +185,8 @@ def ancestor_pairs(employees: DataFrame, walk: DataFrame) -> DataFrame:
             F.col("j") == F.col("pid"),
         ).filter(F.col("pstep") + F.lit(span) <= F.col("depth"))
         more = borrowed.select("id", F.col("panc").alias("anc"), (F.col("pstep") + F.lit(span)).alias("step"))
-        pairs = _cut(pairs.unionByName(more))
+        pairs = checkpointed(pairs.unionByName(more))
         t = jump.select(F.col("id").alias("tid"), F.col("j").alias("tj"))
-        jump = _cut(jump.join(t, jump["j"] == t["tid"]).select("id", F.col("tj").alias("j")))
+        jump = checkpointed(jump.join(t, jump["j"] == t["tid"]).select("id", F.col("tj").alias("j")))
         span *= 2
     return pairs.select("id", "anc")

@@ -236,7 +236,7 @@ def integrity_report(tables: Mapping[str, DataFrame], specs: tuple[TableSpec, ..
 
 def require_clean(report: DataFrame) -> None:
     """Raise when the report has any row; loads call this before writing anything."""
-    bad = report.limit(20).collect()
+    bad = report.collect()  # one row per table, rule and column at most
     if bad:
         lines = ", ".join(f"{r['table_name']}.{r['column_name']} {r['rule']} x{r['violations']}" for r in bad)
         raise IntegrityViolation(f"load blocked by integrity violations: {lines}")

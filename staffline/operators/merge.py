@@ -38,17 +38,14 @@ def append_with_ids(target: DataFrame, rows: DataFrame, order_by: list[str | Col
     return assign_ids(rows, order_by, next_id(target))
 
 
-def each_with(rows: DataFrame, dim: DataFrame, bound: int) -> DataFrame:
-    """Every row of ``rows`` once per row of the small table ``dim``.
+def each_with(rows: DataFrame, dim: DataFrame) -> DataFrame:
+    """Every row of ``rows`` once per row of the reference table ``dim``.
 
-    ``dim`` (a few policies or roles) is read once, checked against
-    ``bound`` and carried into the plan as a literal array that each row
-    explodes, so the large side is neither shuffled nor joined. A ``dim``
-    larger than ``bound`` is refused rather than paired.
+    ``dim`` is a fixed table of policies or roles that does not grow with the
+    data. It is carried into the plan as a literal array that each row
+    explodes, so the large side is neither shuffled nor joined.
     """
-    found = dim.limit(bound + 1).collect()
-    if len(found) > bound:
-        raise ValueError(f"more than {bound} rows to pair with every row; refusing the product")
+    found = dim.collect()
     fields = dim.schema.fields
     if not found:
         return rows.select(*rows.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in fields]).filter(F.lit(False))

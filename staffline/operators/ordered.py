@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staffline.sources.store import shared_root
+from staffline.sources.store import checkpointed, shared_root
 
 
 def _group_ids(pdf: pd.DataFrame, group_cols: list[str]):
@@ -103,7 +103,7 @@ def running_count(df: DataFrame, group_cols: list[str], sort_cols: list[str], fl
             rows.append({**values, "_pid": pid, "_local": 0, "_edge": edge, "_total": total})
         yield pd.DataFrame(rows, columns=[*names, "_pid", "_local", "_edge", "_total"])
 
-    counted = ordered.mapInPandas(counts, out_schema).checkpoint(eager=True)
+    counted = checkpointed(ordered.mapInPandas(counts, out_schema))
     local = counted.filter(F.col("_edge") < 0)
     edge_rows = counted.filter(F.col("_edge") >= 0).select("_pid", "_edge", *group_cols, "_total")
     # A group's offset in a partition is what it holds in all earlier

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffline.functions.dates import (
@@ -30,7 +31,6 @@ from staffline.sources.tables import table_path, typed_table_scan
 
 # Most leave policies that may be paired with every employee; the policies
 # travel inside the plan, so the bound keeps that plan small.
-MAX_POLICIES = 1_000
 
 
 def approved(status: str = "status"):
@@ -101,23 +101,26 @@ def closed_days(holidays: DataFrame) -> DataFrame:
     return holidays.filter(~F.col("is_optional") & company).select("holiday_date").distinct()
 
 
-def working_days(requests: DataFrame, holidays: DataFrame, max_closed_days: int = 100_000) -> DataFrame:
+def working_days(requests: DataFrame, holidays: DataFrame) -> DataFrame:
     """Calendar and working days (Mon-Fri, not a closed holiday) of each forward request.
 
-    Weekdays come from closed-form arithmetic on day numbers. The closed
-    weekdays are a company calendar, bounded by the days it spans; their
-    sorted day numbers travel to every task as one literal array, checked
-    against ``max_closed_days``.
+    Weekdays come from closed-form arithmetic on day numbers. Closed weekdays
+    are counted with running totals per calendar day: the total at a request's
+    end less the total before its start. The totals span the company calendar,
+    whose length does not depend on the number of requests.
     """
     closed = closed_days(holidays).filter(~F.dayofweek("holiday_date").isin(1, 7)).select(day_number("holiday_date").alias("n"))
-    n_closed = closed.count()
-    if n_closed > max_closed_days:
-        raise ValueError(f"{n_closed} closed days exceed the broadcast bound {max_closed_days}")
-    values = sorted(r["n"] for r in closed.collect())
-    arr = F.array(*[F.lit(v) for v in values]) if values else F.array().cast("array<int>")
+    days = np.array([r["n"] for r in closed.collect()], np.int64)
+    first = int(days.min()) if len(days) else 0
+    # Entry 0 stands for every day before the first closed one.
+    totals = np.concatenate(([0], np.cumsum(np.bincount(days - first)))) if len(days) else np.zeros(1, np.int64)
+
+    def closed_until(day: Column) -> Column:
+        return F.get(F.lit(totals), F.greatest(F.lit(0), F.least(F.lit(len(totals) - 1), day - F.lit(first - 1))))
+
     fwd = requests.filter(F.col("start_date").isNotNull() & F.col("end_date").isNotNull() & (F.col("start_date") <= F.col("end_date")))
     s, e = day_number("start_date"), day_number("end_date")
-    closed_in = F.size(F.filter(arr, lambda x: (x >= s) & (x <= e)))
+    closed_in = closed_until(e) - closed_until(s - 1)
     return fwd.select(
         "id",
         (F.datediff("end_date", "start_date") + F.lit(1)).cast("bigint").alias("calendar_days"),
@@ -458,7 +461,7 @@ def _policies(leave_types: DataFrame) -> DataFrame:
 
 def missing_balances(employees: DataFrame, leave_types: DataFrame, balances: DataFrame, now: dt.datetime = NOW) -> DataFrame:
     """New balance rows for every employee and policy pair without one, at the entitlement."""
-    pairs = each_with(employees.select(F.col("id").alias("employee_id")), _policies(leave_types), MAX_POLICIES)
+    pairs = each_with(employees.select(F.col("id").alias("employee_id")), _policies(leave_types))
     missing = pairs.join(balances.select("employee_id", "leave_type_id"), ["employee_id", "leave_type_id"], "left_anti")
     rows = missing.select(
         "employee_id", "leave_type_id", entitlement("_tname").alias("balance_days"), F.lit(now).alias("updated_at")
@@ -495,7 +498,7 @@ def open_named_balances(
         .distinct()
     )
     opened_types = leave_types.filter(text_in("name", ["Annual", "Sick"])).select(F.col("id").alias("leave_type_id"), F.col("name").alias("_tname"))
-    wanted = each_with(people, opened_types, MAX_POLICIES)
+    wanted = each_with(people, opened_types)
     new_pairs = wanted.join(balances.select("employee_id", "leave_type_id"), ["employee_id", "leave_type_id"], "left_anti")
     rows = new_pairs.select("employee_id", "leave_type_id", entitlement("_tname").alias("balance_days"), F.lit(now).alias("updated_at"))
     added = append_with_ids(balances, rows, ["employee_id", "leave_type_id"]).select(*balances.columns)
@@ -527,7 +530,8 @@ def accrual_projection(
     """Month-end balance for each of the next ``months`` months under each policy.
 
     Each month adds the policy's accrual, caps at ``max_balance`` when set,
-    and subtracts approved leave starting that month. In January a policy
+    and subtracts approved leave starting that month; leave from ``as_of`` to
+    the end of the current month counts in the first month. In January a policy
     without carry-forward starts again from zero. The months are a short
     per-row array folded with ``aggregate``, inside the JVM.
     """
@@ -539,8 +543,8 @@ def accrual_projection(
         m = (m + dt.timedelta(days=32)).replace(day=1)
     horizon_end = month_list[-1]
     future = requests.filter(
-        approved() & (F.col("start_date") >= F.lit(first)) & (month_start("start_date") <= F.lit(horizon_end))
-    ).groupBy("employee_id", "leave_type_id", month_start("start_date").alias("m")).agg(
+        approved() & (F.col("start_date") >= F.lit(as_of)) & (month_start("start_date") <= F.lit(horizon_end))
+    ).groupBy("employee_id", "leave_type_id", F.greatest(month_start("start_date"), F.lit(first)).alias("m")).agg(
         F.sum(calendar_days("start_date", "end_date")).cast("decimal(10,2)").alias("taken")
     )
     taken = future.groupBy("employee_id", "leave_type_id").agg(

@@ -47,13 +47,13 @@ def _holidays(spark, t, as_of):
 
 
 def _staff(spark, t, as_of):
-    emp, _ = staff.apply_staff_feed(t["employees"], t["departments"], t["staff_changes"], midnight_utc(as_of), as_of)
-    return {"employees": emp}
+    emp, aside = staff.apply_staff_feed(t["employees"], t["departments"], t["staff_changes"], midnight_utc(as_of), as_of)
+    return {"employees": emp, "staff_set_aside": aside}
 
 
 def _accounts(spark, t, as_of):
-    acc, _ = staff.apply_account_feed(t["user_accounts"], t["employees"], t["access_roles"], t["staff_changes"], midnight_utc(as_of))
-    return {"user_accounts": acc}
+    acc, aside = staff.apply_account_feed(t["user_accounts"], t["employees"], t["access_roles"], t["staff_changes"], midnight_utc(as_of))
+    return {"user_accounts": acc, "accounts_set_aside": aside}
 
 
 def _roster(spark, t, as_of):
@@ -62,9 +62,10 @@ def _roster(spark, t, as_of):
 
 def _provision(spark, t, as_of):
     cand = staff.account_candidates(t["employees"], t["user_accounts"], t["access_roles"], now=midnight_utc(as_of))
-    # A username clash blocks provisioning as a whole; the load goes on without new accounts.
+    # A username clash blocks provisioning as a whole. The load goes on without
+    # new accounts and reports the candidates that wait for a decision.
     if not cand.filter("clash").isEmpty():
-        return {}
+        return {"accounts_blocked": cand}
     return {"user_accounts": t["user_accounts"].unionByName(cand.drop("clash"))}
 
 
@@ -98,6 +99,10 @@ def _resignations(spark, t, as_of):
     return {"resignations": t["resignations"].unionByName(cases.demo_resignations(t["employees"], t["resignations"], as_of=as_of))}
 
 
+# What a load could not apply: feed rows with their reason, and accounts held
+# back because derived usernames clash.
+HELD_BACK = ("staff_set_aside", "accounts_set_aside", "accounts_blocked")
+
 STEPS: list[Step] = [
     ("access_roles", _roles),
     ("departments", _departments),
@@ -117,17 +122,25 @@ STEPS: list[Step] = [
 ]
 
 
-def _commits(spark: SparkSession, run_folder: str) -> dict[str, tuple[str, list[str]]]:
+class DifferentDate(ValueError):
+    """A load was resumed for another date than it was started for."""
+
+
+def _commits(spark: SparkSession, run_folder: str, as_of: dt.date) -> dict[str, tuple[str, list[str]]]:
     try:
         rows = spark.read.parquet(f"{run_folder}/commits").collect()
     except AnalysisException:
         return {}
+    dates = {r["as_of"] for r in rows} - {as_of}
+    if dates:
+        raise DifferentDate(f"the load in {run_folder} is for {dates.pop()}, not {as_of}")
     return {r["step"]: (r["folder"], list(r["tables"])) for r in rows}
 
 
 def _commit(spark: SparkSession, run_folder: str, step: str, folder: str, names: list[str], as_of: dt.date) -> None:
     rec = spark.createDataFrame([(folder, names, as_of)], "folder string, tables array<string>, as_of date")
-    rec.coalesce(1).write.mode("errorifexists").parquet(f"{run_folder}/commits/step={step}")
+    # A crash may have left an empty folder here; appending completes it.
+    rec.coalesce(1).write.mode("append").parquet(f"{run_folder}/commits/step={step}")
 
 
 def full_load(
@@ -141,10 +154,11 @@ def full_load(
 
     Committed steps are taken from their folders; the others run in order.
     ``stop_after`` ends the run after that many steps, as a stopped load
-    would. Returns the current tables.
+    would. Returns the current tables, and under the names in ``HELD_BACK``
+    what could not be applied.
     """
     current: Tables = load_tables(spark, source_folder, LOAD_TABLES)
-    done = _commits(spark, run_folder)
+    done = _commits(spark, run_folder, as_of)
     for i, (step, fn) in enumerate(STEPS):
         if stop_after is not None and i >= stop_after:
             break
@@ -162,7 +176,8 @@ def full_load(
 
 
 def table_counts(t: Tables) -> DataFrame:
-    names = [s.name for s in HR_TABLES]
+    """Rows per HR table, and per kind of rows held back."""
+    names = [s.name for s in HR_TABLES] + [n for n in HELD_BACK if n in t]
     frames = [t[n].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows") for n in names]
     out = frames[0]
     for f in frames[1:]:
@@ -171,7 +186,7 @@ def table_counts(t: Tables) -> DataFrame:
 
 
 def full_hr_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows per HR table after a full load of ``folder``."""
+    """Rows per HR table after a full load of ``folder``, and what it held back."""
     t = full_load(spark, folder, new_run_folder(spark, "full_hr_load"))
     return table_counts(t)
 

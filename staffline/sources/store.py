@@ -10,7 +10,6 @@ Run folders live under the cluster's shared checkpoint folder
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,25 +20,21 @@ class NoSharedFolder(RuntimeError):
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder from ``spark.checkpoint.dir``.
-
-    Only a local-mode session without that setting gets a fresh folder of its
-    own; on a cluster the setting is required.
-    """
+    """The cluster's shared folder, from ``spark.checkpoint.dir`` or ``setCheckpointDir``."""
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
-    if root:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(root)
-        return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise NoSharedFolder("set spark.checkpoint.dir to a folder shared by all executors")
-    existing = sc.getCheckpointDir()
-    if existing:
-        return existing.rstrip("/")
-    root = tempfile.mkdtemp(prefix="staffline-")
-    sc.setCheckpointDir(root)
-    return root
+    if root and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
+    root = root or sc.getCheckpointDir()
+    if not root:
+        raise NoSharedFolder("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return root.rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared folder, so that a lost executor loses none of it."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:
