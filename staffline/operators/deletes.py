@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from staffline.operators.merge import flag_present
 from staffline.schema import HR_TABLES, TableSpec
+from staffline.sources.store import checkpointed
 
 
 @dataclass
@@ -84,6 +85,7 @@ def propagate_delete(
             flagged = flag_present(flagged, fk.column, doomed, flag).withColumn(flag, F.col(flag) & ~F.col("_removed"))
             null_flags.append((fk.column, flag))
 
+        flagged = checkpointed(flagged)  # read twice: for the new table and for the counts
         new_cols = []
         for c in df.columns:
             col = F.col(c)

@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffline.operators.merge import attach
 from staffline.sources.store import checkpointed
 
 
@@ -162,31 +163,44 @@ def chain_walk(employees: DataFrame) -> DataFrame:
     return finished.unionByName(looped)
 
 
-def ancestor_pairs(employees: DataFrame, walk: DataFrame) -> DataFrame:
-    """``(id, ancestor)`` for every distinct employee each walk visits, by doubling.
+def subtree_sizes(employees: DataFrame) -> DataFrame:
+    """``id, reports``: how many other employees report to each one, directly or not.
 
-    Uses ``depth`` from ``chain_walk``: the first ``depth`` steps of a walk
-    visit distinct employees and nothing after them is new. Round ``k``
-    extends each employee's known prefix of ancestors from ``2^k`` steps to
-    ``2^(k+1)`` by borrowing the prefix of the employee ``2^k`` steps up.
+    In round ``k`` every employee knows the number of people fewer than ``2^k``
+    steps below, themselves included, and adds it to that of the manager ``2^k``
+    steps up. So there is one row per employee and round, however long the
+    chains are. Members of a loop report to each other and share all reports.
     """
-    base = employees.select(F.col("id").cast("bigint").alias("id"), F.col("manager_id").cast("bigint").alias("mgr"))
-    ids = base.select(F.col("id").alias("pid"))
-    succ = base.join(ids, base["mgr"] == ids["pid"]).select("id", F.col("pid").alias("j"))
-    depth = walk.select("id", "depth")
-    max_depth = depth.agg(F.max("depth")).first()[0] or 0
-    pairs = checkpointed(succ.join(depth, "id").filter(F.col("depth") >= 1).select("id", F.col("j").alias("anc"), F.lit(1).cast("bigint").alias("step")))
-    jump = checkpointed(succ)
-    span = 1
-    while span < max_depth:
-        src = jump.join(depth, "id").filter(F.col("depth") > F.lit(span))
-        borrowed = src.join(
-            pairs.select(F.col("id").alias("pid"), F.col("anc").alias("panc"), F.col("step").alias("pstep")),
-            F.col("j") == F.col("pid"),
-        ).filter(F.col("pstep") + F.lit(span) <= F.col("depth"))
-        more = borrowed.select("id", F.col("panc").alias("anc"), (F.col("pstep") + F.lit(span)).alias("step"))
-        pairs = checkpointed(pairs.unionByName(more))
-        t = jump.select(F.col("id").alias("tid"), F.col("j").alias("tj"))
-        jump = checkpointed(jump.join(t, jump["j"] == t["tid"]).select("id", F.col("tj").alias("j")))
-        span *= 2
-    return pairs.select("id", "anc")
+    people = employees.select(F.col("id").cast("bigint").alias("id"), F.col("manager_id").cast("bigint").alias("up"))
+    managers = people.select(F.col("id").alias("nxt"))
+    nodes = checkpointed(attach(people, "up", managers).select("id", "nxt"))
+    circling = checkpointed(_absorb(nodes).filter("NOT fin").select("id").join(nodes, "id"))
+    rings = circling.select("id", F.col("nxt").alias("ring_id"))
+    if not circling.isEmpty():
+        rings = checkpointed(_ring_labels(circling.join(_ring_nodes(circling), "id", "left_semi")).select("id", "ring_id"))
+    # Members of a loop pass nothing on: every chain ends at the first one it meets.
+    up = checkpointed(nodes.filter("nxt IS NOT NULL").join(rings, "id", "left_anti").select("id", F.col("nxt").alias("up")))
+    sizes = nodes.select("id", F.lit(1).cast("bigint").alias("n"))
+    while not up.isEmpty():
+        passed = up.join(sizes, "id").groupBy(F.col("up").alias("id")).agg(F.sum("n").alias("more"))
+        sizes = checkpointed(sizes.join(passed, "id", "left").select("id", (F.col("n") + F.coalesce("more", F.lit(0))).alias("n")))
+        further = up.select(F.col("id").alias("via"), F.col("up").alias("further"))
+        up = checkpointed(attach(up, "up", further).filter("via IS NOT NULL").select("id", F.col("further").alias("up")))
+    members = rings.join(sizes, "id")
+    whole = members.groupBy("ring_id").agg(F.sum("n").alias("whole"))
+    shared = members.join(whole, "ring_id").select("id", "whole")
+    return sizes.join(shared, "id", "left").select("id", (F.coalesce("whole", "n") - 1).alias("reports"))
+
+
+def next_staying(employees: DataFrame, gone: Column) -> DataFrame:
+    """``id, heir`` for the employees that ``gone`` marks: the first unmarked manager above each.
+
+    ``heir`` is NULL where the chain ends, meets an unknown id or loops first.
+    Only marked employees take part in the rounds.
+    """
+    people = employees.select(F.col("id").cast("bigint").alias("id"), F.col("manager_id").alias("up"), gone.alias("gone"))
+    managers = people.select(F.col("id").alias("manager"), F.col("gone").alias("manager_gone"))
+    marked = checkpointed(attach(people.filter("gone"), "up", managers).select("id", "manager", "manager_gone"))
+    ends = _absorb(marked.select("id", F.when(F.col("manager_gone"), F.col("manager")).alias("nxt"))).filter("fin")
+    heirs = marked.filter("NOT manager_gone").select(F.col("id").alias("last"), F.col("manager").alias("heir"))
+    return marked.select("id").join(ends.join(heirs, "last").select("id", "heir"), "id", "left")

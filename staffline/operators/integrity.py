@@ -22,10 +22,6 @@ from staffline.schema import HR_TABLES, TableSpec
 FINDING_COLUMNS = ["table_name", "rule", "column_name", "row_key"]
 
 
-class IntegrityViolation(RuntimeError):
-    """A load found rule violations and wrote nothing."""
-
-
 def _empty(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     return spark.createDataFrame([], "table_name string, rule string, column_name string, row_key bigint")
@@ -232,23 +228,3 @@ def integrity_report(tables: Mapping[str, DataFrame], specs: tuple[TableSpec, ..
     return all_findings(tables, specs).groupBy("table_name", "rule", "column_name").agg(
         F.count(F.lit(1)).alias("violations"), F.min("row_key").alias("first_row_key")
     )
-
-
-def require_clean(report: DataFrame) -> None:
-    """Raise when the report has any row; loads call this before writing anything."""
-    bad = report.collect()  # one row per table, rule and column at most
-    if bad:
-        lines = ", ".join(f"{r['table_name']}.{r['column_name']} {r['rule']} x{r['violations']}" for r in bad)
-        raise IntegrityViolation(f"load blocked by integrity violations: {lines}")
-
-
-__all__ = [
-    "check_not_null",
-    "check_unique_keys",
-    "check_load_keys",
-    "check_enum_domain",
-    "check_type_bounds",
-    "check_foreign_keys",
-    "integrity_report",
-    "require_clean",
-]

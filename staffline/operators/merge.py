@@ -6,11 +6,17 @@ match ignoring case and accents with white space significant.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffline.functions.text import folded
 from staffline.operators.ids import assign_ids, next_id
+from staffline.schema import NOW, SPECS, TODAY
+
+# Tasks that share the rows of one join key.
+SPREAD = 8
 
 
 def key_condition(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str, bool]]) -> Column:
@@ -38,6 +44,14 @@ def append_with_ids(target: DataFrame, rows: DataFrame, order_by: list[str | Col
     return assign_ids(rows, order_by, next_id(target))
 
 
+def with_defaults(rows: DataFrame, table: str, now: dt.datetime) -> DataFrame:
+    """``rows`` and every column of ``table`` they omit, at its declared default; ``id`` is left out."""
+    moment = {NOW: now, TODAY: now.date()}
+    omitted = [c for c in SPECS[table].columns if c.name != "id" and c.name not in rows.columns]
+    values = [F.lit(moment.get(c.default, c.default)).cast(c.dtype).alias(c.name) for c in omitted]
+    return rows.select("*", *values)
+
+
 def each_with(rows: DataFrame, dim: DataFrame) -> DataFrame:
     """Every row of ``rows`` once per row of the reference table ``dim``.
 
@@ -53,20 +67,26 @@ def each_with(rows: DataFrame, dim: DataFrame) -> DataFrame:
     return rows.select(*rows.columns, F.explode(arr).alias("_each")).select(*rows.columns, *[F.col(f"_each.{f.name}").alias(f.name) for f in fields])
 
 
-def flag_present(df: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFrame:
-    """Add boolean ``flag``: the row's ``column`` is one of ``ids`` (one column of distinct values).
+def attach(df: DataFrame, column: str, found: DataFrame) -> DataFrame:
+    """Left join of ``df`` with ``found`` on ``column``; ``found`` has one row per value of its first column.
 
-    A NULL never matches, but as one shared join key all NULL rows would land
-    in one task; they are keyed by a hash of their own ``id`` instead, next
-    to a marker that keeps them from matching any value.
+    One manager may stand in a third of all rows. The rows of a value are
+    therefore dealt over ``SPREAD`` tasks by their ``id``, and each task gets its
+    own copy of the value's row. NULLs match nothing and are dealt the same way.
     """
-    is_null = F.col(column).isNull()
-    keyed = df.withColumn("_k_null", is_null).withColumn(
-        "_k", F.when(is_null, F.xxhash64(F.col("id"))).otherwise(F.col(column).cast("bigint"))
-    )
-    known = ids.select(F.lit(False).alias("_v_null"), F.col(ids.columns[0]).cast("bigint").alias("_v"))
-    joined = keyed.join(known, (keyed["_k_null"] == known["_v_null"]) & (keyed["_k"] == known["_v"]), "left")
-    return joined.withColumn(flag, F.col("_v").isNotNull()).drop("_v", "_v_null", "_k", "_k_null")
+    key = found.columns[0]
+    row = F.xxhash64("id")
+    rows = df.withColumn("_null", F.col(column).isNull()).withColumn("_task", F.pmod(row, F.lit(SPREAD)).cast("int"))
+    rows = rows.withColumn("_key", F.coalesce(F.col(column).cast("bigint"), row))
+    copies = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_task")
+    known = found.select(F.lit(False).alias("_null"), F.col(key).cast("bigint").alias("_key"), "*", copies)
+    return rows.join(known, ["_null", "_key", "_task"], "left").drop("_null", "_key", "_task")
+
+
+def flag_present(df: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFrame:
+    """Add boolean ``flag``: the row's ``column`` is one of ``ids`` (one column of distinct values)."""
+    found = attach(df, column, ids.select(F.col(ids.columns[0]).alias("_value")))
+    return found.withColumn(flag, F.col("_value").isNotNull()).drop("_value")
 
 
 def lookup_by_name(values: DataFrame, value_col: str, dim: DataFrame, dim_name: str = "name") -> DataFrame:

@@ -12,7 +12,7 @@ from staffline.functions.text import folded, normalised_status, pick_by_index, s
 from staffline.operators.merge import append_with_ids, insert_if_absent
 from staffline.plans.common import AS_OF, CENTRAL_APPROVER, midnight_utc, tables
 from staffline.schema import SPECS
-from staffline.sources.store import new_run_folder, write_table
+from staffline.sources.store import Added, save
 
 # Demo case rules: status by id % 4 for grievances and id % 3 for resignations.
 DEMO_GRIEVANCE_STATUSES = ("OPEN", "IN_REVIEW", "RESOLVED", "DISMISSED")
@@ -49,8 +49,7 @@ def demo_grievances(
 def derive_grievances(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder, "employees", "grievances")
     added = demo_grievances(t["employees"], t["grievances"])
-    written = write_table(t["grievances"].unionByName(added), new_run_folder(spark, "derive_grievances"), "grievances")
-    return written.join(added.select("id"), "id", "left_semi")
+    return save(spark, folder, "derive_grievances", {"grievances": Added(added)})["grievances"]
 
 
 def demo_resignations(
@@ -85,8 +84,7 @@ def demo_resignations(
 def derive_resignations(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder, "employees", "resignations")
     added = demo_resignations(t["employees"], t["resignations"])
-    written = write_table(t["resignations"].unionByName(added), new_run_folder(spark, "derive_resignations"), "resignations")
-    return written.join(added.select("id"), "id", "left_semi")
+    return save(spark, folder, "derive_resignations", {"resignations": Added(added)})["resignations"]
 
 
 def resolution_time(grievances: DataFrame) -> DataFrame:

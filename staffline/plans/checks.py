@@ -10,7 +10,7 @@ from staffline.operators import integrity
 from staffline.operators.deletes import propagate_delete, restrict_blockers
 from staffline.plans.common import tables
 from staffline.schema import HR_TABLES
-from staffline.sources.store import new_run_folder, write_tables
+from staffline.sources.store import save
 from staffline.sources.tables import typed_table_scan, table_path
 from staffline.schema import LEAVE_REQUESTS
 
@@ -51,17 +51,10 @@ def check_load_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The summary of every violation; a load calls ``integrity.require_clean`` on it."""
+    """The summary of every violation."""
     return integrity.integrity_report(hr_tables(spark, folder))
 
 
-def load_if_clean(spark: SparkSession, folder: str, out_folder: str) -> dict[str, DataFrame]:
-    """Copy the HR tables to ``out_folder`` only when the integrity report is empty."""
-    t = hr_tables(spark, folder)
-    integrity.require_clean(integrity.integrity_report(t))
-    return write_tables(t, out_folder)
-
-
 CHECK_ENUM_DOMAIN_SQL = """
 SELECT 'leave_requests' AS table_name, 'domain' AS rule, 'status' AS column_name, id AS row_key FROM leave_requests
 WHERE status IS NOT NULL AND lower(strip_accents(status)) NOT IN ('pending', 'approved', 'rejected', 'cancelled')
@@ -86,7 +79,7 @@ def delete_terminated_employees(t: dict[str, DataFrame]):
 def delete_employees_impact(spark: SparkSession, folder: str) -> DataFrame:
     t = hr_tables(spark, folder)
     result = delete_terminated_employees(t)
-    write_tables(result.tables, new_run_folder(spark, "delete_employees"))
+    save(spark, folder, "delete_employees", result.tables)
     return result.impact
 
 
@@ -116,7 +109,7 @@ def delete_leave_types_restricted(spark: SparkSession, folder: str, ids: tuple[i
     full = dict(t)
     report, changed = delete_leave_types(full, list(ids))
     if changed is not None:
-        write_tables({k: v for k, v in changed.items() if k in ("leave_types", "leave_balances")}, new_run_folder(spark, "delete_leave_types"))
+        save(spark, folder, "delete_leave_types", {k: v for k, v in changed.items() if k in ("leave_types", "leave_balances")})
     return report
 
 
@@ -137,5 +130,5 @@ def delete_departments(t: dict[str, DataFrame], ids: list[int]):
 def delete_departments_set_null(spark: SparkSession, folder: str, ids: tuple[int, ...] = (45, 46, 47, 48)) -> DataFrame:
     t = tables(spark, folder, "departments", "employees")
     result, cleared = delete_departments(t, list(ids))
-    write_tables(result.tables, new_run_folder(spark, "delete_departments"))
+    save(spark, folder, "delete_departments", result.tables)
     return cleared

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from staffline.operators.merge import append_with_ids, insert_if_absent, upsert_by_name
 from staffline.plans.common import AS_OF, tables
-from staffline.sources.store import new_run_folder, write_table
+from staffline.sources.store import Added, save
 
 # Standard access roles: (name, description).
 STANDARD_ROLES = (("ADMIN", "System administrator"), ("EMPLOYEE", "Regular employee"))
@@ -50,7 +50,7 @@ def sync_roles(spark: SparkSession, roles: DataFrame, batch=STANDARD_ROLES) -> D
 
 def sync_access_roles(spark: SparkSession, folder: str) -> DataFrame:
     out = sync_roles(spark, tables(spark, folder, "access_roles")["access_roles"])
-    return write_table(out, new_run_folder(spark, "sync_access_roles"), "access_roles")
+    return save(spark, folder, "sync_access_roles", {"access_roles": out})["access_roles"]
 
 
 def sync_department_names(spark: SparkSession, departments: DataFrame, batch=STANDARD_DEPARTMENTS) -> DataFrame:
@@ -60,7 +60,7 @@ def sync_department_names(spark: SparkSession, departments: DataFrame, batch=STA
 
 def sync_departments(spark: SparkSession, folder: str) -> DataFrame:
     out = sync_department_names(spark, tables(spark, folder, "departments")["departments"])
-    return write_table(out, new_run_folder(spark, "sync_departments"), "departments")
+    return save(spark, folder, "sync_departments", {"departments": out})["departments"]
 
 
 def sync_policies(spark: SparkSession, leave_types: DataFrame, batch=STANDARD_LEAVE_TYPES) -> DataFrame:
@@ -76,7 +76,7 @@ def sync_policies(spark: SparkSession, leave_types: DataFrame, batch=STANDARD_LE
 
 def sync_leave_types(spark: SparkSession, folder: str) -> DataFrame:
     out = sync_policies(spark, tables(spark, folder, "leave_types")["leave_types"])
-    return write_table(out, new_run_folder(spark, "sync_leave_types"), "leave_types")
+    return save(spark, folder, "sync_leave_types", {"leave_types": out})["leave_types"]
 
 
 def holiday_candidates(spark: SparkSession, as_of: dt.date = AS_OF, templates=HOLIDAY_TEMPLATES) -> DataFrame:
@@ -94,5 +94,4 @@ def expand_holidays(spark: SparkSession, holidays: DataFrame, as_of: dt.date = A
 def expand_holiday_calendar(spark: SparkSession, folder: str) -> DataFrame:
     h = tables(spark, folder, "holidays")["holidays"]
     added = expand_holidays(spark, h)
-    written = write_table(h.unionByName(added), new_run_folder(spark, "expand_holiday_calendar"), "holidays")
-    return written.join(added.select("id"), "id", "left_semi")
+    return save(spark, folder, "expand_holiday_calendar", {"holidays": Added(added)})["holidays"]

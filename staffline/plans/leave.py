@@ -26,7 +26,7 @@ from staffline.functions.text import entitlement, folded, pick_by_index, same_te
 from staffline.operators.merge import append_with_ids, each_with, flag_present, insert_if_absent
 from staffline.plans.common import AS_OF, CENTRAL_APPROVER, NOW, midnight_utc, tables
 from staffline.schema import LEAVE_REQUEST_STATUSES, LEAVE_REQUESTS, SPECS
-from staffline.sources.store import new_run_folder, write_table, write_tables
+from staffline.sources.store import Added, checkpointed, save
 from staffline.sources.tables import table_path, typed_table_scan
 
 # Most leave policies that may be paired with every employee; the policies
@@ -438,7 +438,7 @@ def reset_balances(balances: DataFrame, leave_types: DataFrame, now: dt.datetime
 def reset_leave_balances(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder, "leave_balances", "leave_types")
     out = reset_balances(t["leave_balances"], t["leave_types"])
-    return write_table(out, new_run_folder(spark, "reset_leave_balances"), "leave_balances")
+    return save(spark, folder, "reset_leave_balances", {"leave_balances": out})["leave_balances"]
 
 
 RESET_LEAVE_BALANCES_SQL = """
@@ -472,8 +472,7 @@ def missing_balances(employees: DataFrame, leave_types: DataFrame, balances: Dat
 def backfill_leave_balances(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder, "employees", "leave_types", "leave_balances")
     added = missing_balances(t["employees"], t["leave_types"], t["leave_balances"])
-    written = write_table(t["leave_balances"].unionByName(added), new_run_folder(spark, "backfill_leave_balances"), "leave_balances")
-    return written.join(added.select("id"), "id", "left_semi")
+    return save(spark, folder, "backfill_leave_balances", {"leave_balances": Added(added)})["leave_balances"]
 
 
 def open_named_balances(
@@ -521,7 +520,7 @@ def open_named_balances(
 def open_named_leave_balances(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder, "leave_balances", "user_accounts", "leave_types")
     out = open_named_balances(t["leave_balances"], t["user_accounts"], t["leave_types"])
-    return write_table(out, new_run_folder(spark, "open_named_leave_balances"), "leave_balances")
+    return save(spark, folder, "open_named_leave_balances", {"leave_balances": out})["leave_balances"]
 
 
 def accrual_projection(
@@ -616,7 +615,7 @@ def quarantine_flags(requests: DataFrame, employees: DataFrame, leave_types: Dat
 
 def quarantine_requests(requests: DataFrame, employees: DataFrame, leave_types: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean requests with recomputed ``total_days``, quarantined ``id, reasons``)."""
-    flagged = quarantine_flags(requests, employees, leave_types)
+    flagged = checkpointed(quarantine_flags(requests, employees, leave_types))
     clean = flagged.filter(F.size("reasons") == 0).select(
         *[F.col("_computed").alias("total_days") if c == "total_days" else F.col(c) for c in requests.columns]
     )
@@ -627,8 +626,8 @@ def quarantine_requests(requests: DataFrame, employees: DataFrame, leave_types:
 def quarantine_invalid_leave_requests(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder, "leave_requests", "employees", "leave_types")
     clean, bad = quarantine_requests(t["leave_requests"], t["employees"], t["leave_types"])
-    run = new_run_folder(spark, "quarantine_invalid_leave_requests")
-    written = write_tables({"leave_requests": clean, "leave_requests_quarantine": bad.drop("_computed")}, run)
+    changed = {"leave_requests": clean, "leave_requests_quarantine": bad.drop("_computed")}
+    written = save(spark, folder, "quarantine_invalid_leave_requests", changed)
     return written["leave_requests_quarantine"].select("id", "reasons")
 
 
@@ -691,5 +690,4 @@ def demo_requests(
 def derive_leave_requests(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder, "employees", "leave_types", "leave_requests")
     added = demo_requests(t["employees"], t["leave_types"], t["leave_requests"])
-    written = write_table(t["leave_requests"].unionByName(added), new_run_folder(spark, "derive_leave_requests"), "leave_requests")
-    return written.join(added.select("id"), "id", "left_semi")
+    return save(spark, folder, "derive_leave_requests", {"leave_requests": Added(added)})["leave_requests"]

@@ -1,11 +1,10 @@
 """The full HR load: every job in order, each step's tables written before the next step.
 
-Every step writes the tables it changes into its own attempt folder under
-the run folder and then records a commit (one small Parquet row naming the
-attempt). A restarted load with the same run folder and ``as_of`` reads the
-commits, takes committed steps' tables as they are and runs only the rest,
-so rows are neither duplicated nor lost. Half-written attempts of a stopped
-run are left alone and never read.
+Every step publishes a version of the tables under the run folder, in which an
+append adds only its new rows, and then records a commit that names it. A
+restarted load with the same run folder and ``as_of`` goes on from the last
+committed version and runs only the remaining steps, so rows are neither
+duplicated nor lost. Half-written versions of a stopped run are never read.
 """
 
 from __future__ import annotations
@@ -21,13 +20,11 @@ from pyspark.sql.utils import AnalysisException
 from staffline.plans import cases, dimensions, leave, payroll, staff
 from staffline.plans.common import AS_OF, midnight_utc
 from staffline.schema import HR_TABLES
-from staffline.sources.store import new_run_folder, write_tables
+from staffline.sources.store import Added, new_run_folder, publish
 from staffline.sources.tables import load_tables
 
 Tables = dict[str, DataFrame]
-Step = tuple[str, Callable[[SparkSession, Tables, dt.date], Tables]]
-
-LOAD_TABLES = [s.name for s in HR_TABLES] + ["staff_changes"]
+Step = tuple[str, Callable[[SparkSession, Tables, dt.date], dict[str, DataFrame | Added]]]
 
 
 def _roles(spark, t, as_of):
@@ -43,7 +40,7 @@ def _leave_types(spark, t, as_of):
 
 
 def _holidays(spark, t, as_of):
-    return {"holidays": t["holidays"].unionByName(dimensions.expand_holidays(spark, t["holidays"], as_of))}
+    return {"holidays": Added(dimensions.expand_holidays(spark, t["holidays"], as_of))}
 
 
 def _staff(spark, t, as_of):
@@ -57,7 +54,7 @@ def _accounts(spark, t, as_of):
 
 
 def _roster(spark, t, as_of):
-    return {"employees": t["employees"].unionByName(staff.numbered_roster(spark, t["employees"], t["departments"], now=midnight_utc(as_of)))}
+    return {"employees": Added(staff.numbered_roster(spark, t["employees"], t["departments"], now=midnight_utc(as_of)))}
 
 
 def _provision(spark, t, as_of):
@@ -66,7 +63,7 @@ def _provision(spark, t, as_of):
     # new accounts and reports the candidates that wait for a decision.
     if not cand.filter("clash").isEmpty():
         return {"accounts_blocked": cand}
-    return {"user_accounts": t["user_accounts"].unionByName(cand.drop("clash"))}
+    return {"user_accounts": Added(cand.drop("clash"))}
 
 
 def _open_balances(spark, t, as_of):
@@ -75,7 +72,7 @@ def _open_balances(spark, t, as_of):
 
 def _backfill_balances(spark, t, as_of):
     added = leave.missing_balances(t["employees"], t["leave_types"], t["leave_balances"], midnight_utc(as_of))
-    return {"leave_balances": t["leave_balances"].unionByName(added)}
+    return {"leave_balances": Added(added)}
 
 
 def _reset_balances(spark, t, as_of):
@@ -84,19 +81,19 @@ def _reset_balances(spark, t, as_of):
 
 def _requests(spark, t, as_of):
     added = leave.demo_requests(t["employees"], t["leave_types"], t["leave_requests"], as_of)
-    return {"leave_requests": t["leave_requests"].unionByName(added)}
+    return {"leave_requests": Added(added)}
 
 
 def _payroll(spark, t, as_of):
-    return {"payslips": t["payslips"].unionByName(payroll.payroll(t["employees"], t["payslips"], as_of))}
+    return {"payslips": Added(payroll.payroll(t["employees"], t["payslips"], as_of))}
 
 
 def _grievances(spark, t, as_of):
-    return {"grievances": t["grievances"].unionByName(cases.demo_grievances(t["employees"], t["grievances"], as_of=as_of))}
+    return {"grievances": Added(cases.demo_grievances(t["employees"], t["grievances"], as_of=as_of))}
 
 
 def _resignations(spark, t, as_of):
-    return {"resignations": t["resignations"].unionByName(cases.demo_resignations(t["employees"], t["resignations"], as_of=as_of))}
+    return {"resignations": Added(cases.demo_resignations(t["employees"], t["resignations"], as_of=as_of))}
 
 
 # What a load could not apply: feed rows with their reason, and accounts held
@@ -126,7 +123,7 @@ class DifferentDate(ValueError):
     """A load was resumed for another date than it was started for."""
 
 
-def _commits(spark: SparkSession, run_folder: str, as_of: dt.date) -> dict[str, tuple[str, list[str]]]:
+def _commits(spark: SparkSession, run_folder: str, as_of: dt.date) -> dict[str, str]:
     try:
         rows = spark.read.parquet(f"{run_folder}/commits").collect()
     except AnalysisException:
@@ -134,11 +131,11 @@ def _commits(spark: SparkSession, run_folder: str, as_of: dt.date) -> dict[str,
     dates = {r["as_of"] for r in rows} - {as_of}
     if dates:
         raise DifferentDate(f"the load in {run_folder} is for {dates.pop()}, not {as_of}")
-    return {r["step"]: (r["folder"], list(r["tables"])) for r in rows}
+    return {r["step"]: r["version"] for r in rows}
 
 
-def _commit(spark: SparkSession, run_folder: str, step: str, folder: str, names: list[str], as_of: dt.date) -> None:
-    rec = spark.createDataFrame([(folder, names, as_of)], "folder string, tables array<string>, as_of date")
+def _commit(spark: SparkSession, run_folder: str, step: str, version: str, as_of: dt.date) -> None:
+    rec = spark.createDataFrame([(version, as_of)], "version string, as_of date")
     # A crash may have left an empty folder here; appending completes it.
     rec.coalesce(1).write.mode("append").parquet(f"{run_folder}/commits/step={step}")
 
@@ -152,26 +149,22 @@ def full_load(
 ) -> Tables:
     """Run (or resume) the full load of ``source_folder`` into ``run_folder``.
 
-    Committed steps are taken from their folders; the others run in order.
     ``stop_after`` ends the run after that many steps, as a stopped load
     would. Returns the current tables, and under the names in ``HELD_BACK``
     what could not be applied.
     """
-    current: Tables = load_tables(spark, source_folder, LOAD_TABLES)
     done = _commits(spark, run_folder, as_of)
-    for i, (step, fn) in enumerate(STEPS):
-        if stop_after is not None and i >= stop_after:
-            break
+    version = ([source_folder] + [done[step] for step, _ in STEPS if step in done])[-1]
+    current = load_tables(spark, version)
+    for i, (step, fn) in enumerate(STEPS[:stop_after]):
         if step in done:
-            folder, names = done[step]
-            for name in names:
-                current[name] = spark.read.parquet(f"{folder}/{name}.parquet")
             continue
         changed = fn(spark, current, as_of)
-        folder = f"{run_folder}/steps/{i:02d}_{step}/attempt-{uuid.uuid4().hex[:8]}"
-        written = write_tables(changed, folder)
-        current.update(written)
-        _commit(spark, run_folder, step, folder, sorted(written), as_of)
+        target = f"{run_folder}/steps/{i:02d}_{step}/attempt-{uuid.uuid4().hex[:8]}"
+        for name, rows in publish(spark, target, version, changed).items():
+            current[name] = current[name].unionByName(rows) if isinstance(changed[name], Added) else rows
+        version = target
+        _commit(spark, run_folder, step, version, as_of)
     return current
 
 

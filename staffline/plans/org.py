@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.functions.text import normalised_status
-from staffline.operators.graph import ancestor_pairs, chain_walk
+from staffline.operators.graph import chain_walk, subtree_sizes
 from staffline.plans.common import AS_OF, tables
 
 
@@ -91,15 +91,9 @@ def reporting_chain_depth(spark: SparkSession, folder: str) -> DataFrame:
 
 def subtree_headcount(employees: DataFrame) -> DataFrame:
     """Direct and all (direct or indirect) reports of every employee someone reports to."""
-    walk = chain_walk(employees)
-    pairs = ancestor_pairs(employees, walk)
-    all_reports = pairs.groupBy(F.col("anc").alias("id")).agg(F.countDistinct("id").alias("all_reports"))
-    direct = employees.filter(F.col("manager_id").isNotNull()).groupBy(F.col("manager_id").alias("id")).agg(
-        F.count(F.lit(1)).alias("direct_reports")
-    )
-    return all_reports.join(direct, "id", "left").select(
-        "id", F.coalesce("direct_reports", F.lit(0)).cast("bigint").alias("direct_reports"), F.col("all_reports").cast("bigint")
-    )
+    direct = employees.groupBy(F.col("manager_id").alias("id")).agg(F.count(F.lit(1)).alias("direct_reports"))
+    below = subtree_sizes(employees).filter("reports > 0")
+    return below.join(direct, "id", "left").select("id", F.coalesce("direct_reports", F.lit(0)).alias("direct_reports"), F.col("reports").alias("all_reports"))
 
 
 def org_subtree_headcount(spark: SparkSession, folder: str) -> DataFrame:

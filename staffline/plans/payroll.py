@@ -13,7 +13,7 @@ from staffline.operators.merge import append_with_ids, insert_if_absent
 from staffline.plans.common import AS_OF, midnight_utc, tables
 from staffline.plans.leave import cohort
 from staffline.schema import SPECS
-from staffline.sources.store import new_run_folder, write_table
+from staffline.sources.store import Added, save
 
 # Demo pay rule: base pay, step per id % 20, bonus in the latest period, flat tax.
 BASE_PAY = "60000.00"
@@ -87,8 +87,7 @@ def payroll(employees: DataFrame, payslips: DataFrame, as_of: dt.date = AS_OF, c
 def payroll_run(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder, "employees", "payslips")
     added = payroll(t["employees"], t["payslips"])
-    written = write_table(t["payslips"].unionByName(added), new_run_folder(spark, "payroll_run"), "payslips")
-    return written.join(added.select("id"), "id", "left_semi")
+    return save(spark, folder, "payroll_run", {"payslips": Added(added)})["payslips"]
 
 
 def outstanding_cost(employees: DataFrame, departments: DataFrame, payslips: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:

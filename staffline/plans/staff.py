@@ -20,7 +20,7 @@ from staffline.operators.merge import append_with_ids, insert_if_absent, lookup_
 from staffline.operators.ordered import count_later_but_earlier
 from staffline.plans.common import AS_OF, NOW, tables
 from staffline.schema import SPECS
-from staffline.sources.store import checkpointed, new_run_folder, write_table, write_tables
+from staffline.sources.store import Added, checkpointed, new_run_folder, save, write_table
 
 FEED_COLUMNS = SPECS["staff_changes"].column_names
 
@@ -179,7 +179,7 @@ def apply_staff_feed(
     """(employees after the feed, set-aside feed rows with ``reason``)."""
     r = resolve_feed(feed, employees, departments)
     reason = F.when(F.col("dept_matches") > 1, F.lit("ambiguous_department")).when(F.col("emp_matches") > 1, F.lit("ambiguous_email"))
-    r = r.withColumn("reason", reason)
+    r = checkpointed(r.withColumn("reason", reason))
     aside = r.filter(F.col("reason").isNotNull())
     ok = r.filter(F.col("reason").isNull())
 
@@ -221,7 +221,7 @@ def apply_staff_feed(
 def load_named_staff(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder, "employees", "departments", "staff_changes")
     out, aside = apply_staff_feed(t["employees"], t["departments"], t["staff_changes"])
-    written = write_tables({"employees": out, "staff_changes_set_aside": aside}, new_run_folder(spark, "load_named_staff"))
+    written = save(spark, folder, "load_named_staff", {"employees": out, "staff_changes_set_aside": aside})
     return written["employees"]
 
 
@@ -260,7 +260,7 @@ def apply_account_feed(
         .when(F.col("_bad_emp"), F.lit("ambiguous_employee"))
         .when(F.col("_n_acc") > 1, F.lit("ambiguous_account"))
     )
-    r = r.withColumn("reason", reason)
+    r = checkpointed(r.withColumn("reason", reason))
 
     # New rows: one account per username; rows sharing only one of username or email are set aside.
     fresh = r.filter(F.col("reason").isNull() & (F.col("_n_acc") == 0))
@@ -312,7 +312,7 @@ def apply_account_feed(
 def load_named_staff_accounts(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder, "user_accounts", "employees", "access_roles", "staff_changes")
     out, aside = apply_account_feed(t["user_accounts"], t["employees"], t["access_roles"], t["staff_changes"])
-    written = write_tables({"user_accounts": out, "staff_changes_set_aside": aside}, new_run_folder(spark, "load_named_staff_accounts"))
+    written = save(spark, folder, "load_named_staff_accounts", {"user_accounts": out, "staff_changes_set_aside": aside})
     return written["user_accounts"]
 
 
@@ -356,8 +356,7 @@ def numbered_roster(spark: SparkSession, employees: DataFrame, departments: Data
 def backfill_numbered_roster(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder, "employees", "departments")
     added = numbered_roster(spark, t["employees"], t["departments"])
-    written = write_table(t["employees"].unionByName(added), new_run_folder(spark, "backfill_numbered_roster"), "employees")
-    return written.join(added.select("id"), "id", "left_semi")
+    return save(spark, folder, "backfill_numbered_roster", {"employees": Added(added)})["employees"]
 
 
 # Placeholder password hash given to provisioned accounts until the person sets one.
@@ -405,7 +404,7 @@ def provision_missing_accounts(spark: SparkSession, folder: str) -> DataFrame:
     cand = account_candidates(t["employees"], t["user_accounts"], t["access_roles"])
     stored = checkpointed(cand)
     if stored.filter("clash").isEmpty():
-        write_table(t["user_accounts"].unionByName(stored.drop("clash")), new_run_folder(spark, "provision_missing_accounts"), "user_accounts")
+        save(spark, folder, "provision_missing_accounts", {"user_accounts": Added(stored.drop("clash"))})
     return stored
 
 

@@ -28,6 +28,7 @@ class Column:
     nullable: bool = False
     max_chars: int | None = None  # declared VARCHAR/CHAR length, in code points
     max_bytes: int | None = None  # TEXT columns: UTF-8 byte limit
+    default: object = None  # what an insert that omits the column stores; NOW and TODAY stand for its time
 
 
 @dataclass(frozen=True)
@@ -67,6 +68,8 @@ class TableSpec:
         raise KeyError(name)
 
 
+NOW = "now"
+TODAY = "today"
 TEXT_BYTES = 65535  # MySQL TEXT capacity in bytes
 
 # Status domains declared by the source schema's ENUM columns.
@@ -96,12 +99,12 @@ EMPLOYEES = TableSpec(
         C("first_name", STR, max_chars=100),
         C("last_name", STR, max_chars=100),
         C("email", STR, max_chars=255),
-        C("hire_date", DATE),
+        C("hire_date", DATE, default=TODAY),
         C("department_id", LONG, True),
         C("manager_id", LONG, True),
-        C("status", STR, max_chars=20),
-        C("created_at", TS),
-        C("updated_at", TS),
+        C("status", STR, max_chars=20, default="ACTIVE"),
+        C("created_at", TS, default=NOW),
+        C("updated_at", TS, default=NOW),
     ),
     unique_keys=(("id",), ("email",)),
     foreign_keys=(FK("department_id", "departments", "set_null"), FK("manager_id", "employees", "set_null")),
@@ -116,8 +119,8 @@ USER_ACCOUNTS = TableSpec(
         C("password_hash", STR, max_chars=60),
         C("role_id", LONG, True),
         C("employee_id", LONG, True),
-        C("is_active", BOOL),
-        C("created_at", TS),
+        C("is_active", BOOL, default=True),
+        C("created_at", TS, default=NOW),
     ),
     unique_keys=(("id",), ("username",), ("email",), ("employee_id",)),
     foreign_keys=(FK("role_id", "access_roles", "set_null"), FK("employee_id", "employees", "set_null")),
@@ -129,8 +132,8 @@ LEAVE_TYPES = TableSpec(
         C("id", LONG),
         C("name", STR, max_chars=100),
         C("description", STR, True, max_bytes=TEXT_BYTES),
-        C("accrual_days_per_month", dec(5, 2)),
-        C("carry_forward", BOOL),
+        C("accrual_days_per_month", dec(5, 2), default=0),
+        C("carry_forward", BOOL, default=True),
         C("max_balance", dec(6, 2), True),
     ),
     unique_keys=(("id",), ("name",)),
@@ -142,8 +145,8 @@ LEAVE_BALANCES = TableSpec(
         C("id", LONG),
         C("employee_id", LONG),
         C("leave_type_id", LONG),
-        C("balance_days", dec(6, 2)),
-        C("updated_at", TS),
+        C("balance_days", dec(6, 2), default=0),
+        C("updated_at", TS, default=NOW),
     ),
     unique_keys=(("id",), ("employee_id", "leave_type_id")),
     foreign_keys=(FK("employee_id", "employees", "cascade"), FK("leave_type_id", "leave_types", "cascade")),
@@ -158,11 +161,11 @@ LEAVE_REQUESTS = TableSpec(
         C("start_date", DATE),
         C("end_date", DATE),
         C("total_days", dec(5, 2), True),
-        C("status", STR),
+        C("status", STR, default="PENDING"),
         C("reason", STR, True, max_bytes=TEXT_BYTES),
         C("approver_id", LONG, True),
-        C("created_at", TS),
-        C("updated_at", TS),
+        C("created_at", TS, default=NOW),
+        C("updated_at", TS, default=NOW),
     ),
     unique_keys=(("id",),),
     load_key=("employee_id", "start_date", "end_date"),
@@ -185,7 +188,7 @@ PAYSLIPS = TableSpec(
         C("net_amount", dec(12, 2)),
         C("tax_amount", dec(12, 2)),
         C("file_url", STR, True, max_bytes=TEXT_BYTES),
-        C("created_at", TS),
+        C("created_at", TS, default=NOW),
     ),
     unique_keys=(("id",),),
     load_key=("employee_id", "period_start", "period_end"),
@@ -198,7 +201,7 @@ HOLIDAYS = TableSpec(
         C("id", LONG),
         C("name", STR, max_chars=150),
         C("holiday_date", DATE),
-        C("is_optional", BOOL),
+        C("is_optional", BOOL, default=False),
         C("region", STR, True, max_chars=100),
     ),
     unique_keys=(("id",),),
@@ -212,9 +215,9 @@ GRIEVANCES = TableSpec(
         C("employee_id", LONG),
         C("title", STR, max_chars=200),
         C("description", STR, max_bytes=TEXT_BYTES),
-        C("status", STR),
+        C("status", STR, default="OPEN"),
         C("handler_id", LONG, True),
-        C("created_at", TS),
+        C("created_at", TS, default=NOW),
         C("resolved_at", TS, True),
     ),
     unique_keys=(("id",),),
@@ -228,12 +231,12 @@ RESIGNATIONS = TableSpec(
     (
         C("id", LONG),
         C("employee_id", LONG),
-        C("notice_date", DATE),
+        C("notice_date", DATE, default=TODAY),
         C("last_working_day", DATE),
         C("reason", STR, True, max_bytes=TEXT_BYTES),
-        C("status", STR),
+        C("status", STR, default="SUBMITTED"),
         C("approved_by", LONG, True),
-        C("created_at", TS),
+        C("created_at", TS, default=NOW),
     ),
     unique_keys=(("id",),),
     load_key=("employee_id", "notice_date", "last_working_day"),

@@ -1,24 +1,39 @@
-"""Where jobs write new table versions.
+"""Where jobs write new table versions, and how a version is committed.
 
 Loads read the tables they change, and overwriting a Parquet folder that is
-being read loses data, so every job writes each changed table to a new
-folder and hands the new location over only once all of them are written.
+being read loses data, so every job writes its rows into a new folder. A
+version's manifest names the Parquet folders that together hold each table. It
+is written last: until then the version does not exist for any reader, and
+from then on all of its tables do. An append writes only the new rows and
+lists them after the folders that hold the rest.
+
 Run folders live under the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``), which every executor can reach.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staffline.sources.tables import table_files
+
 
 class NoSharedFolder(RuntimeError):
     """The session names no shared folder for checkpoints and job output."""
 
 
+@dataclasses.dataclass(frozen=True)
+class Added:
+    """Rows that a version adds to a table, whose stored rows stay where they are."""
+
+    rows: DataFrame
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder, from ``spark.checkpoint.dir`` or ``setCheckpointDir``."""
     sc = spark.sparkContext
@@ -57,6 +72,24 @@ def write_table(df: DataFrame, folder: str, name: str, partition_by: list[str] |
     return df.sparkSession.read.parquet(path)
 
 
-def write_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write several changed tables into one new folder; the folder is the new version."""
-    return {name: write_table(df, folder, name) for name, df in tables.items()}
+def publish(spark: SparkSession, folder: str, source: str, changed: Mapping[str, DataFrame | Added]) -> dict[str, DataFrame]:
+    """Write ``changed`` as the version ``folder`` of the tables in ``source``.
+
+    A DataFrame replaces its table, ``Added`` rows join it, and every other
+    table stays as ``source`` has it. Returns the rows written per table.
+    """
+    files = table_files(spark, source)
+    written = {}
+    for name, table in changed.items():
+        more = isinstance(table, Added)
+        # Apart from the tables of a plain folder, so that nobody takes the rows for a whole table.
+        written[name] = write_table(table.rows if more else table, f"{folder}/rows", name)
+        files[name] = [*(files[name] if more else []), f"{folder}/rows/{name}.parquet"]
+    manifest = spark.createDataFrame(list(files.items()), "table_name string, files array<string>")
+    manifest.coalesce(1).write.parquet(f"{folder}/manifest")
+    return written
+
+
+def save(spark: SparkSession, source: str, job: str, changed: Mapping[str, DataFrame | Added]) -> dict[str, DataFrame]:
+    """Publish what a job changed in ``source`` as a new version in a folder of its own."""
+    return publish(spark, new_run_folder(spark, job), source, changed)

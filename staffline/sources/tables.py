@@ -9,16 +9,16 @@ is a plain ``select`` over the file scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import functools
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from staffline.schema import SPECS, TableSpec
 
-Tables = Mapping[str, DataFrame]
-
 _INTEGRAL_WIDTH = {T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.LongType: 8}
 
 
@@ -79,17 +79,22 @@ def typed_table_scan(spark: SparkSession, path: str, spec: TableSpec) -> DataFra
     return conform(spark.read.parquet(path), spec)
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``; HR tables are conformed to their spec."""
-    df = spark.read.parquet(table_path(folder, name))
-    spec = SPECS.get(name)
-    return conform(df, spec) if spec is not None else df
-
-
-def load_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    return {n: read_table(spark, folder, n) for n in names}
-
-
-def values_source(spark: SparkSession, rows: list[tuple], schema: T.StructType | str) -> DataFrame:
-    """A small table of typed literal rows (batches of reference data), NULLs included."""
-    return spark.createDataFrame(rows, schema)
+def table_files(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """The Parquet folders of each table: by the version's manifest, or one ``<name>.parquet`` each."""
+    try:
+        rows = spark.read.parquet(f"{folder.rstrip('/')}/manifest").collect()
+    except AnalysisException:  # a plain folder of tables
+        return {name: [table_path(folder, name)] for name in SPECS}
+    return {r["table_name"]: list(r["files"]) for r in rows}
+
+
+def load_tables(spark: SparkSession, folder: str, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
+    """The named tables (by default all) of a plain folder or a version; HR tables conform to their specs."""
+    files = table_files(spark, folder)
+    tables = {}
+    for name in files if names is None else names:
+        parts = [spark.read.parquet(path) for path in files[name]]
+        if name in SPECS:
+            parts = [conform(part, SPECS[name]) for part in parts]
+        tables[name] = functools.reduce(DataFrame.unionByName, parts)
+    return tables

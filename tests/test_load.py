@@ -21,7 +21,7 @@ PEOPLE = [
 @pytest.fixture(scope="module")
 def empty_tables(spark):
     folder = tempfile.mkdtemp(prefix="empty-")
-    for name in load.LOAD_TABLES:
+    for name in SPECS:
         rows = [(*p, dt.datetime(2024, 1, p[0]), dt.datetime(2024, 1, p[0])) for p in PEOPLE] if name == "staff_changes" else []
         spark.createDataFrame(rows, SPECS[name].struct).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
     return folder

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staffline.functions.dates import calendar_days, generated_leave_days, leave_days_overflow, weekdays_between
-from staffline.operators.graph import ancestor_pairs, chain_walk
+from staffline.operators.graph import chain_walk, subtree_sizes
 from staffline.operators.ids import assign_ids
 from staffline.operators.integrity import check_enum_domain, check_foreign_keys, check_type_bounds, check_unique_keys
 from staffline.operators.merge import insert_if_absent, upsert_by_name
@@ -71,11 +71,10 @@ def test_subtree_headcount_matches_brute_force(spark):
     assert got[7] == (2, 3)  # 7 and 8 report to each other; 9 and 10 hang off the ring
 
 
-def test_ancestor_pairs_cover_long_chain(spark):
-    managers = {i: (i - 1 if i > 1 else None) for i in range(1, 300)}
-    emp = spark.createDataFrame(list(managers.items()), "id bigint, manager_id bigint")
-    pairs = ancestor_pairs(emp, chain_walk(emp))
-    assert pairs.count() == sum(range(299))
+def test_subtrees_of_a_long_chain(spark):
+    n = 5000
+    emp = spark.range(n).select("id", F.when(F.col("id") > 0, F.col("id") - 1).alias("manager_id"))
+    assert subtree_sizes(emp).filter(F.col("reports") != n - 1 - F.col("id")).isEmpty()
 
 
 def test_generated_leave_days(spark):
