@@ -33,11 +33,6 @@ def text_in(c: Column | str, values: tuple[str, ...] | list[str]) -> Column:
     return folded(c).isin(list(values))
 
 
-def plain(c: Column | str) -> Column:
-    """Back to an ordinary binary string, for output columns."""
-    return _col(c).cast("string")
-
-
 def normalised_status(c: Column | str) -> Column:
     """Free-text status trimmed and upper-cased ('Active ' -> 'ACTIVE')."""
     return F.upper(F.trim(_col(c)))

@@ -25,9 +25,8 @@ from staffline.functions.dates import (
 from staffline.functions.text import entitlement, folded, pick_by_index, same_text, sorted_problems, text_in
 from staffline.operators.merge import append_with_ids, each_with, flag_present, insert_if_absent
 from staffline.plans.common import AS_OF, CENTRAL_APPROVER, NOW, midnight_utc, tables
-from staffline.schema import LEAVE_REQUEST_STATUSES, LEAVE_REQUESTS, SPECS
+from staffline.schema import LEAVE_REQUEST_STATUSES, SPECS
 from staffline.sources.store import Added, checkpointed, save
-from staffline.sources.tables import table_path, typed_table_scan
 
 # Most leave policies that may be paired with every employee; the policies
 # travel inside the plan, so the bound keeps that plan small.
@@ -37,11 +36,6 @@ def approved(status: str = "status"):
     return same_text(status, F.lit("APPROVED"))
 
 
-def typed_leave_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """The leave request table read with its declared columns and types."""
-    return typed_table_scan(spark, table_path(folder, "leave_requests"), LEAVE_REQUESTS)
-
-
 # ---------------------------------------------------------------- day counts
 
 
@@ -394,7 +388,7 @@ GROUP BY 1, 2
 def overdraw(balances: DataFrame, requests: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """Balances below the approved leave taken this year for the same employee and type."""
     taken = (
-        requests.filter(approved() & (F.year("start_date") == F.lit(as_of.year)))
+        requests.filter(approved() & (F.col("start_date").between(F.lit(dt.date(as_of.year, 1, 1)), F.lit(dt.date(as_of.year, 12, 31)))))
         .groupBy("employee_id", "leave_type_id")
         .agg(F.sum(calendar_days("start_date", "end_date")).cast("bigint").alias("taken_days"))
     )
@@ -540,9 +534,8 @@ def accrual_projection(
     for _ in range(months):
         month_list.append(m)
         m = (m + dt.timedelta(days=32)).replace(day=1)
-    horizon_end = month_list[-1]
     future = requests.filter(
-        approved() & (F.col("start_date") >= F.lit(as_of)) & (month_start("start_date") <= F.lit(horizon_end))
+        approved() & (F.col("start_date") >= F.lit(as_of)) & (F.col("start_date") < F.lit(m))
     ).groupBy("employee_id", "leave_type_id", F.greatest(month_start("start_date"), F.lit(first)).alias("m")).agg(
         F.sum(calendar_days("start_date", "end_date")).cast("decimal(10,2)").alias("taken")
     )

@@ -66,8 +66,10 @@ def missing_slips(employees: DataFrame, payslips: DataFrame, as_of: dt.date = AS
     per = staff.select(F.col("id").alias("employee_id"), F.explode(_periods_column(as_of, months)).alias("p")).select(
         "employee_id", "p.period_start", "p.period_end", "p.latest"
     )
+    # Only these periods' slips are read to see what exists.
+    known = payslips.filter(F.col("period_start").isin([first for first, _ in period_list(as_of, months)]))
     fresh = insert_if_absent(
-        per, payslips, [("employee_id", "employee_id", False), ("period_start", "period_start", False), ("period_end", "period_end", False)]
+        per, known, [("employee_id", "employee_id", False), ("period_start", "period_start", False), ("period_end", "period_end", False)]
     )
     gross, tax, net = pay_rule(F.col("employee_id"), F.col("latest"))
     return fresh.select("employee_id", "period_start", "period_end", gross.alias("gross_amount"), net.alias("net_amount"), tax.alias("tax_amount"))
@@ -205,7 +207,7 @@ def payslip_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def pay_quantiles(payslips: DataFrame, employees: DataFrame, month: dt.date = dt.date(2024, 2, 1), accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of gross pay per department for one month."""
-    slips = payslips.filter(month_start("period_start") == F.lit(month))
+    slips = payslips.filter(F.col("period_start").between(F.lit(month), F.last_day(F.lit(month))))
     emp = employees.select(F.col("id").alias("_eid"), "department_id")
     j = slips.join(emp, slips["employee_id"] == emp["_eid"], "left")
     q = F.percentile_approx(F.col("gross_amount").cast("double"), [0.5, 0.9], accuracy)

@@ -69,12 +69,4 @@ def write_jdbc_table(
     out.write.mode(mode).jdbc(url, table, properties=props)
 
 
-def id_slices(lo: int, hi: int, parts: int) -> list[tuple[int, int]]:
-    """The half-open id ranges a partitioned read issues, for planning and tests."""
-    parts = max(1, min(parts, hi - lo + 1))
-    step = (hi + 1 - lo) // parts
-    edges = [lo + i * step for i in range(parts)] + [hi + 1]
-    return list(zip(edges[:-1], edges[1:]))
-
-
-__all__ = ["read_jdbc_table", "write_jdbc_table", "id_bounds", "id_slices"]
+__all__ = ["read_jdbc_table", "write_jdbc_table", "id_bounds"]
