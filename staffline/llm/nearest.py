@@ -2,9 +2,14 @@
 
 Vectors are cut into lists of similar size around centroids; those near a
 border go to several lists. Centroids are few enough for every task's memory,
-where a graph of near centroids is walked to find the lists of a vector or a
-query. A query reads the lists whose centroids are hardly farther than the
-nearest one. Scores of the vectors found are exact.
+where a graph of near centroids is walked to find the lists of a vector. A query
+is compared with every centroid. It reads all lists whose centroids are hardly
+farther than the nearest one, and at least a fixed share of the lists, since the
+neighbours of vectors without clusters are spread over many. Scores of the
+vectors found are exact.
+
+Lists are kept in bundles, so that a vector or query travels once per bundle,
+with one bit for each of its lists there.
 
 An inner product search becomes a distance search by one more coordinate that
 gives all vectors the length of the longest one.
@@ -18,7 +23,8 @@ search. Fewer than ``k`` candidates are all returned.
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +39,8 @@ MOST_LISTS = 4096
 SAMPLE_ROWS = 32_768
 LINKS, BEAM = 16, 64
 COPY_RATIO, MOST_COPIES = 1.12, 4
-PROBE_RATIO, LEAST_PROBES = 1.5, 8
+PROBE_RATIO, LEAST_PROBES, LEAST_SHARE = 1.5, 8, 1 / 3
+BUNDLE = 64  # lists, one for each bit of a bigint
 GROUP_ROWS = 16_384
 
 
@@ -115,44 +122,61 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64)
 
 
-def _in_lists(vectors: DataFrame, graph: CentroidGraph, queries: bool) -> DataFrame:
-    """``list, id, vector``: each vector once for every list that it is stored in or searches."""
+def lists_read(queries: np.ndarray, graph: CentroidGraph) -> np.ndarray:
+    """Whether each query reads each list (query x list)."""
+    points, centroids = graph.aimed(queries), graph.centroids
+    far = (points**2).sum(axis=1)[:, None] - 2 * points @ centroids.T + (centroids**2).sum(axis=1)
+    least = min(len(centroids), max(LEAST_PROBES, math.ceil(LEAST_SHARE * len(centroids))))
+    return far <= np.maximum(far.min(axis=1) * PROBE_RATIO, np.partition(far, least - 1, axis=1)[:, least - 1])[:, None]
+
+
+def lists_stored_in(vectors: np.ndarray, graph: CentroidGraph) -> np.ndarray:
+    """Whether each vector is stored in each list (vector x list)."""
+    lists, far = graph.search(graph.lifted(vectors))
+    near = far <= far[:, :1] * COPY_RATIO
+    near[:, :1], near[:, MOST_COPIES:] = True, False
+    row, at = np.nonzero(near & np.isfinite(far))
+    chosen = np.zeros((len(vectors), len(graph.centroids)), bool)
+    chosen[row, lists[row, at]] = True
+    return chosen
+
+
+def _in_bundles(vectors: DataFrame, graph: CentroidGraph, choose: Callable[[np.ndarray, CentroidGraph], np.ndarray]) -> DataFrame:
+    """``bundle, lists, id, vector``: each vector once for every bundle with lists that ``choose`` gives it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), 1024):
                 part = batch.slice(first, 1024)
-                points = _matrix(part["vector"])
-                lists, far = graph.search(graph.aimed(points) if queries else graph.lifted(points))
-                near = far <= far[:, :1] * (PROBE_RATIO if queries else COPY_RATIO)
-                near[:, :1] = True
-                if queries:
-                    near[:, :LEAST_PROBES] = True
-                else:
-                    near[:, MOST_COPIES:] = False
-                row, at = np.nonzero(near & np.isfinite(far))
+                chosen = choose(_matrix(part["vector"]), graph)
+                chosen = np.pad(chosen, ((0, 0), (0, -chosen.shape[1] % BUNDLE)))
+                bits = np.packbits(chosen, axis=1, bitorder="little").view(np.int64)
+                row, bundle = np.nonzero(bits)
                 moved = part.take(pa.array(row))
-                yield pa.record_batch({"list": pa.array(lists[row, at].astype(np.int32)), "id": moved["id"], "vector": moved["vector"]})
+                columns = {"bundle": pa.array(bundle.astype(np.int32)), "lists": pa.array(bits[row, bundle])}
+                yield pa.record_batch(columns | {"id": moved["id"], "vector": moved["vector"]})
 
-    return vectors.mapInArrow(run, "list int, id bigint, vector array<float>")
+    return vectors.mapInArrow(run, "bundle int, lists bigint, id bigint, vector array<float>")
 
 
 def _scored(k: int):
-    """The best ``k`` of one list's vectors for each query that reads the list."""
+    """The best ``k`` of one bundle's vectors for each query, among those in lists that the query reads."""
 
     def run(stored: pa.Table, asked: pa.Table) -> pa.Table:
         found: list[np.ndarray] = []
         if len(stored) and len(asked):
             ids, vectors = stored["id"].to_numpy(), _matrix(stored["vector"].combine_chunks())
+            lists = stored["lists"].to_numpy()
             for first in range(0, len(asked), 256):
                 part = asked.slice(first, 256)
                 own, queries = part["id"].to_numpy(), _matrix(part["vector"].combine_chunks())
                 rough = queries @ vectors.T
-                rough[own[:, None] == ids] = -np.inf
+                rough[(own[:, None] == ids) | (part["lists"].to_numpy()[:, None] & lists == 0)] = -np.inf
                 least = np.partition(rough, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(own), -np.inf)
                 # Rounding differs within a matrix product, so near-ties stay in
                 # until each pair is scored by itself.
-                row, at = np.nonzero((rough >= least[:, None] - 1e-9 * np.abs(least[:, None])) & np.isfinite(rough) if len(ids) > k else np.isfinite(rough))
+                margin = np.where(np.isfinite(least), 1e-9 * np.abs(least), 0)
+                row, at = np.nonzero((rough >= (least - margin)[:, None]) & np.isfinite(rough))
                 score = (queries[row] * vectors[at]).sum(axis=1)
                 order = np.lexsort((ids[at], -score, row))
                 row, at, score = row[order], at[order], score[order]
@@ -191,25 +215,26 @@ def nearest(vectors: DataFrame, queries: DataFrame, folder: str, k: int = 20) ->
 
     copies = Window.partitionBy("vector").orderBy("id")
     needed = rows.withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1).select("id", "vector")
-    stored = write_table(_in_lists(needed, graph, queries=False), folder, "stored")
-    asked = write_table(_in_lists(usable(queries).filter(F.size("vector") == lengths["parts"]), graph, queries=True), folder, "asked")
+    stored = write_table(_in_bundles(needed, graph, lists_stored_in), folder, "stored")
+    asked = write_table(_in_bundles(usable(queries).filter(F.size("vector") == lengths["parts"]), graph, lists_read), folder, "asked")
 
-    # One row per list, at most MOST_LISTS: into how many parts each side is cut
-    # so that no group grows with a popular list or a popular query.
-    sizes = stored.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / GROUP_ROWS).cast("int").alias("v")).join(
-        asked.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / GROUP_ROWS).cast("int").alias("q")), "list"
+    # One row per bundle, at most MOST_LISTS / BUNDLE: into how many parts each side
+    # is cut so that no group grows with the table or a popular list.
+    sizes = stored.groupBy("bundle").agg(F.ceil(F.count(F.lit(1)) / GROUP_ROWS).cast("int").alias("v")).join(
+        asked.groupBy("bundle").agg(F.ceil(F.count(F.lit(1)) / GROUP_ROWS).cast("int").alias("q")), "bundle"
     )
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        return side.join(F.broadcast(sizes), "list").select(
-            "list",
+        return side.join(F.broadcast(sizes), "bundle").select(
+            "bundle",
+            "lists",
             F.pmod(F.xxhash64("id"), F.col(own)).cast("int").alias(f"{own}_part"),
             F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(f"{other}_part"),
             "id",
             "vector",
         )
 
-    keys = ("list", "v_part", "q_part")
+    keys = ("bundle", "v_part", "q_part")
     met = dealt(stored, "v", "q").groupBy(*keys).cogroup(dealt(asked, "q", "v").groupBy(*keys))
     schema = "query_id bigint, vec_id bigint, score double"
     found = met.applyInArrow(lambda a, b: _scored(k)(a, b), schema).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))

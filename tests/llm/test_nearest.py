@@ -3,6 +3,7 @@ import os
 import uuid
 
 import numpy as np
+import pytest
 
 from staffline.llm import nearest
 from staffline.sources.store import new_run_folder
@@ -43,8 +44,9 @@ def test_fewer_candidates_than_asked_and_none(spark):
     assert found(spark, vectors.limit(0), vectors, 20) == {}
 
 
-def test_recall_over_several_lists(spark, data_root, monkeypatch):
-    monkeypatch.setattr(nearest, "LIST_ROWS", 32)
+@pytest.mark.parametrize("list_rows", [32, 2])
+def test_recall_over_few_and_many_lists(spark, data_root, monkeypatch, list_rows):
+    monkeypatch.setattr(nearest, "LIST_ROWS", list_rows)
     vectors = spark.read.parquet(os.path.join(data_root, "sf0.1", "embeddings.parquet"))
     result = found(spark, vectors, vectors.filter("vec_id % 20 = 0"), 20)
     rows = vectors.toPandas()
@@ -56,4 +58,4 @@ def test_recall_over_several_lists(spark, data_root, monkeypatch):
         best = set(ids[np.lexsort((ids, -score))[:20]])
         hits += len(best & {result[ids[at], n][0] for n in range(1, 21)})
         total += 20
-    assert hits >= 0.9 * total
+    assert hits >= 0.9 * total, hits / total
