@@ -3,8 +3,9 @@
 Canonical means lower case, equivalent spellings made one, lines that state a
 copyright removed, and everything but letters and digits reduced to single
 spaces. Two licence texts that differ in no more than that have one digest, so
-a hash join finds them. Both a whole text and each of its lines are looked up,
-which covers licence files as well as notices inside other documents.
+a hash join finds them. Every run of whole lines that opens like a known text and
+has its length is looked up, however the lines are wrapped. This covers licence
+files as well as licences and notices inside other documents.
 
 Defined cases: NULL and empty texts match nothing. Known licences that share a
 canonical form are all reported. A licence repeated in a text is reported once,
@@ -28,6 +29,8 @@ EQUIVALENT = (
     ("merchantibility", "merchantability"),
     ("https", "http"),
 )
+# So many characters of a known text must agree before a run is worth a digest.
+OPENING_CHARS = 24
 COPYRIGHT_LINE = r"(?im)^[^\p{L}\n]*(copyright|\(c\)|©)[^\n]*(\d{4}|all rights reserved)[^\n]*$"
 
 NOTICES = {
@@ -53,21 +56,37 @@ NOTICES = {
 
 
 def canonical_lines(text: Column) -> Column:
-    """The text in canonical form, line breaks kept."""
+    """The text in canonical form, with single line breaks kept in place of spaces."""
     plain = F.regexp_replace(F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), COPYRIGHT_LINE, "")), r"[^\p{L}\p{Nd}\n]+", " ")
+    plain = F.trim(F.regexp_replace(plain, r" ?\n[ \n]*", "\n"), F.lit(" \n"))
     for spelling, one in EQUIVALENT:
         plain = F.replace(plain, F.lit(spelling), F.lit(one))
+        if " " in spelling:
+            plain = F.replace(plain, F.lit(spelling.replace(" ", "\n")), F.lit(one.replace(" ", "\n")))
     return plain
 
 
+def one_line(canonical: Column) -> Column:
+    return F.translate(canonical, "\n", " ")
+
+
 def text_digest(canonical: Column) -> Column:
-    return F.unhex(F.sha2(F.trim(F.regexp_replace(canonical, r"\s+", " ")), 256))
+    return F.unhex(F.sha2(one_line(canonical), 256))
 
 
 def known_licenses(spark: SparkSession, texts: Mapping[str, str] = NOTICES) -> DataFrame:
-    """``license, digest`` for named licence texts."""
+    """``license, digest, opening, length`` for named licence texts."""
     rows = [F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in texts.items()]
-    return spark.range(1).select(F.inline(F.array(*rows))).select("license", text_digest(canonical_lines(F.col("text"))).alias("digest"))
+    canonical = spark.range(1).select(F.inline(F.array(*rows))).select("license", canonical_lines(F.col("text")).alias("text"))
+    opening = F.substring(one_line(F.col("text")), 1, OPENING_CHARS)
+    return canonical.select("license", text_digest(F.col("text")).alias("digest"), opening.alias("opening"), F.length("text").alias("length"))
+
+
+def _runs(opening: str, length: int) -> Column:
+    """All runs of whole lines in ``canonical`` with this opening and length, overlapping ones too."""
+    start = opening.replace(" ", "[ \n]")
+    run = rf"(?s)(?<![^\n])(?=({start}.{{{length - len(opening)}}})(?![^\n]))"
+    return F.when(F.contains("flat", F.lit(opening)), F.regexp_extract_all("canonical", F.lit(run), F.lit(1)))
 
 
 def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
@@ -75,14 +94,13 @@ def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
 
     ``whole_text`` tells whether the licence is all there is in the text.
     """
-    # The lines, and after a form feed the whole text as one more unit.
+    shapes = sorted({(r["opening"], r["length"]) for r in known.select("opening", "length").collect()})
     canonical = docs.select("doc_id", canonical_lines(F.col("text")).alias("canonical"))
-    units = F.array_append(F.split("canonical", "\n"), F.concat(F.lit("\f"), "canonical"))
-    places = canonical.select("doc_id", F.explode(units).alias("unit")).filter("unit NOT IN ('', ' ', '\f')")
-    found = places.select("doc_id", F.col("unit").startswith("\f").alias("whole"), text_digest(F.col("unit")).alias("digest")).join(known, "digest")
-    return found.groupBy("doc_id", "license").agg(
-        F.bool_or("whole").alias("whole_text"), F.greatest(F.lit(1), F.count_if(~F.col("whole"))).alias("places")
-    )
+    canonical = canonical.select("doc_id", "canonical", one_line(F.col("canonical")).alias("flat"))
+    runs = F.flatten(F.array_compact(F.array(*(_runs(*shape) for shape in shapes))))
+    places = canonical.select("doc_id", F.length("canonical").alias("all"), F.explode(runs).alias("run"))
+    found = places.select("doc_id", (F.length("run") == F.col("all")).alias("whole"), text_digest(F.col("run")).alias("digest")).join(known, "digest")
+    return found.groupBy("doc_id", "license").agg(F.bool_or("whole").alias("whole_text"), F.count(F.lit(1)).alias("places"))
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,3 +1,5 @@
+import textwrap
+
 import pytest
 
 from staffline.llm import license_scan, packing, url_filter
@@ -37,6 +39,14 @@ def test_licences_are_found_in_other_spellings(spark):
     assert sorted(map(tuple, found)) == [(20, "ISC", True, 1), (21, "MIT", False, 2)]
 
 
+def test_licences_of_several_lines_are_found_inside_other_text(spark):
+    isc = license_scan.NOTICES["ISC"]
+    header = "/*\n * Copyright (c) 2019 Somebody\n *\n" + "".join(f" * {line}\n" for line in textwrap.wrap(isc, 50)) + " */\nint x;"
+    texts = [(1, f"ISC License\n\n{isc}"), (2, header), (3, "About.\nReleased under\nthe MIT License.\nMore."), (4, f"{isc} And more."), (5, isc[:-20])]
+    found = license_scan.find_licenses(documents(spark, texts), license_scan.known_licenses(spark)).collect()
+    assert sorted(map(tuple, found)) == [(1, "ISC", False, 1), (2, "ISC", False, 1), (3, "MIT", False, 1)]
+
+
 @pytest.mark.parametrize("capacity", [10, 100])
 def test_packing_holds_every_text_once_and_keeps_conflicts_apart(spark, capacity):
     rows = [(i, "x" * (i * 7 % 45) + str(i % 50) * (i % 3)) for i in range(400)] + [(None, None), (900, ""), (901, "y" * 1000)]
