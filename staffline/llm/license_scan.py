@@ -7,6 +7,10 @@ a hash join finds them. Every run of whole lines that opens like a known text an
 has its length is looked up, however the lines are wrapped. This covers licence
 files as well as licences and notices inside other documents.
 
+Known are the short notices below and the full texts in ``licenses/``, without
+titles of short licences and appendices on how to apply one, which copies fill in
+or leave out.
+
 Defined cases: NULL and empty texts match nothing. Known licences that share a
 canonical form are all reported. A licence repeated in a text is reported once,
 with its number of places.
@@ -14,7 +18,8 @@ with its number of places.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +60,12 @@ NOTICES = {
 }
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """Name and text of each file in ``licenses/``; what follows ``_`` in a file's name tells wordings apart."""
+    files = sorted((resources.files("staffline.llm") / "licenses").iterdir(), key=lambda f: f.name)
+    return [(f.name.removesuffix(".txt").partition("_")[0], f.read_text("utf-8")) for f in files if f.name.endswith(".txt")]
+
+
 def canonical_lines(text: Column) -> Column:
     """The text in canonical form, with single line breaks kept in place of spaces."""
     plain = F.regexp_replace(F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), COPYRIGHT_LINE, "")), r"[^\p{L}\p{Nd}\n]+", " ")
@@ -74,9 +85,10 @@ def text_digest(canonical: Column) -> Column:
     return F.unhex(F.sha2(one_line(canonical), 256))
 
 
-def known_licenses(spark: SparkSession, texts: Mapping[str, str] = NOTICES) -> DataFrame:
-    """``license, digest, opening, length`` for named licence texts."""
-    rows = [F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in texts.items()]
+def known_licenses(spark: SparkSession, texts: Iterable[tuple[str, str]] | None = None) -> DataFrame:
+    """``license, digest, opening, length`` for named licence texts, by default all notices and full texts."""
+    texts = [*NOTICES.items(), *full_texts()] if texts is None else texts
+    rows = [F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in texts]
     canonical = spark.range(1).select(F.inline(F.array(*rows))).select("license", canonical_lines(F.col("text")).alias("text"))
     opening = F.substring(one_line(F.col("text")), 1, OPENING_CHARS)
     return canonical.select("license", text_digest(F.col("text")).alias("digest"), opening.alias("opening"), F.length("text").alias("length"))

@@ -47,6 +47,17 @@ def test_licences_of_several_lines_are_found_inside_other_text(spark):
     assert sorted(map(tuple, found)) == [(1, "ISC", False, 1), (2, "ISC", False, 1), (3, "MIT", False, 1)]
 
 
+def test_full_licence_texts_are_found(spark):
+    known = license_scan.full_texts()
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0"} <= {name for name, _ in known}
+    wrapped = ["\n".join(part for line in text.splitlines() for part in textwrap.wrap(line, 75)) for _, text in known]
+    texts = [*enumerate(text for _, text in known), *((100 + i, f"A title\n\nCopyright 2020 Somebody\n\n{t}\n\nAPPENDIX") for i, t in enumerate(wrapped))]
+    found = license_scan.find_licenses(documents(spark, texts), license_scan.known_licenses(spark)).collect()
+    assert {(r["doc_id"], r["license"], r["whole_text"]) for r in found} >= {
+        (first + i, name, not first) for i, (name, _) in enumerate(known) for first in (0, 100)
+    }
+
+
 @pytest.mark.parametrize("capacity", [10, 100])
 def test_packing_holds_every_text_once_and_keeps_conflicts_apart(spark, capacity):
     rows = [(i, "x" * (i * 7 % 45) + str(i % 50) * (i % 3)) for i in range(400)] + [(None, None), (900, ""), (901, "y" * 1000)]
