@@ -30,6 +30,9 @@ UNDETERMINED = "und"
 NGRAMS = (1, 2, 3, 4)
 BUCKETS = 1 << 16
 SWITCH_PENALTY = 12.0
+# A text fits its language if its mean n-gram is no farther than this part of the
+# way from the language's own n-grams to unseen ones; short texts get more room.
+MOST_STRANGE, SHORT_ROOM = 0.33, 5.0
 # About this many texts per language are learned from, of at most this length.
 SAMPLE_PER_LANGUAGE = 400
 SAMPLE_CHARS = 20_000
@@ -81,18 +84,20 @@ class LanguageModel:
     languages: list[str]
     ngrams: np.ndarray  # bucket x language
     scripts: np.ndarray  # script x language, True where the language uses it
+    least_fit: np.ndarray  # per language: the lowest mean log-likelihood of its texts' n-grams
 
     def word_rows(self, words: list[str]) -> np.ndarray:
-        """Per word: one log-likelihood per language, then the number of letters (0: no word)."""
+        """Per word: one log-likelihood per language, then the numbers of n-grams and of letters (0: no word)."""
         owner, bucket = ngram_buckets([w.lower() for w in words], NGRAMS, BUCKETS)
-        rows = np.zeros((len(words), len(self.languages) + 1), np.float32)
+        rows = np.zeros((len(words), len(self.languages) + 2), np.float32)
         if not words:
             return rows
         for k in range(len(self.languages)):
             rows[:, k] = np.bincount(owner, self.ngrams[bucket, k], len(words))
         possible = self.scripts[scripts_of(words)]
         possible |= ~possible.any(axis=1, keepdims=True)
-        rows[:, :-1][~possible] = -1e4
+        rows[:, :-2][~possible] = -1e4
+        rows[:, -2] = np.bincount(owner, minlength=len(words))
         rows[:, -1] = [sum(map(str.isalpha, w)) for w in words]
         return rows
 
@@ -110,7 +115,10 @@ def train(texts: list[str], languages: list[str]) -> LanguageModel:
             used[:, k] += np.bincount(scripts_of(words), minlength=len(SCRIPTS))
     share = used / np.maximum(used.sum(axis=0), 1)
     logs = np.log(counts / counts.sum(axis=0)) if names else counts
-    return LanguageModel(names, logs.astype(np.float32), share > 0.01)
+    seen = counts - 0.5
+    typical = (seen * logs).sum(axis=0) / np.maximum(seen.sum(axis=0), 1)
+    least_fit = typical + MOST_STRANGE * (logs.min(axis=0) - typical)
+    return LanguageModel(names, logs.astype(np.float32), share > 0.01, least_fit)
 
 
 def label_words(scores: np.ndarray, lengths: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
@@ -154,36 +162,41 @@ class Labeller:
         """``(start, end, language)`` of the text's passages, by character position."""
         found = [m.span() for m in LETTERS.finditer(text)]
         rows = self.words.rows([text[a:b] for a, b in found])
-        labels = label_words(rows[:, :-1], np.array([len(rows)]))
+        labels = label_words(rows[:, :-2], np.array([len(rows)]))
         out: list[tuple[int, int, str]] = []
         for (a, b), k in zip(found, labels, strict=True):
             name = self.model.languages[k]
             out[-1:] = [(out[-1][0], b, name)] if out and out[-1][2] == name else [*out[-1:], (a, b, name)]
         return out
 
-    def classify(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
-        """Each text's language and the share of its letters in that language."""
+    def classify(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Each text's language, the share of its letters in that language, and whether they fit it."""
         found = [LETTERS.findall(t) for t in texts]
         if not self.model.languages:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), bool)
         lengths = np.fromiter(map(len, found), np.int64, len(texts))
         rows = self.words.rows([w for words in found for w in words])
-        labels = label_words(rows[:, :-1], lengths)
+        labels = label_words(rows[:, :-2], lengths)
         width = len(self.model.languages)
         text = np.repeat(np.arange(len(texts)), lengths)
         letters = np.bincount(text * width + labels, rows[:, -1], len(texts) * width).reshape(-1, width)
         total, top = letters.sum(axis=1), letters.argmax(axis=1)
         names = [self.model.languages[k] if n else UNDETERMINED for k, n in zip(top, total, strict=True)]
-        return names, letters.max(axis=1) / np.maximum(total, 1)
+        own = labels == top[text]
+        likelihood = np.bincount(text[own], rows[own, labels[own]], len(texts))
+        ngrams = np.maximum(np.bincount(text[own], rows[own, -2], len(texts)), 1)
+        fits = likelihood / ngrams >= self.model.least_fit[top] - SHORT_ROOM / np.sqrt(ngrams)
+        return names, letters.max(axis=1) / np.maximum(total, 1), fits
 
 
-def _classified(batch: pa.RecordBatch, labeller: Labeller) -> tuple[list[str], np.ndarray]:
-    names, scores = [], [np.zeros(0)]
+def _classified(batch: pa.RecordBatch, labeller: Labeller) -> tuple[list[str], np.ndarray, np.ndarray]:
+    names, scores, fits = [], [np.zeros(0)], [np.zeros(0, bool)]
     for _, texts in text_portions(batch["text"]):
-        some, score = labeller.classify(decoded(texts))
+        some, score, fit = labeller.classify(decoded(texts))
         names += some
         scores.append(score)
-    return names, np.concatenate(scores)
+        fits.append(fit)
+    return names, np.concatenate(scores), np.concatenate(fits)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -192,7 +205,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labeller = Labeller(model)
         for batch in batches:
-            names, scores = _classified(batch, labeller)
+            names, scores, _ = _classified(batch, labeller)
             yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": pa.array(names, pa.string()), "score": pa.array(scores)})
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
@@ -201,14 +214,18 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least_share: float = 0.4) -> DataFrame:
-    """The rows of ``docs`` whose language is determined and covers ``least_share`` of the letters."""
+    """The rows of ``docs`` whose language covers ``least_share`` of the letters and fits them.
+
+    This leaves out texts in languages that the model has not learned, as far as
+    their n-grams differ from the learned ones.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labeller = Labeller(model)
         for batch in batches:
-            names, scores = _classified(batch, labeller)
+            names, scores, fits = _classified(batch, labeller)
             known = pc.not_equal(pa.array(names, pa.string()), UNDETERMINED)
-            yield batch.filter(pc.and_(known, pa.array(scores >= least_share)))
+            yield batch.filter(pc.and_(known, pa.array((scores >= least_share) & fits)))
 
     return docs.mapInArrow(run, docs.schema)
 

@@ -53,6 +53,18 @@ def test_odd_texts_have_a_language_or_none(spark, languages):
     assert language_id.identify(documents(spark, []), languages).count() == 0
 
 
+def test_texts_in_unlearned_languages_are_left_out(spark, languages):
+    texts = [
+        "The cat sleeps on the sofa while the rain falls slowly on the city and the men return home after a long day of work",
+        "Кошка спит на диване, пока дождь медленно падает на город, и люди возвращаются домой",
+        "Η γάτα κοιμάται στον καναπέ ενώ η βροχή πέφτει αργά στην πόλη",
+        "Kot śpi na kanapie, podczas gdy deszcz powoli pada na miasto, a mężczyźni wracają do domu po długim dniu pracy",
+        "Kissa nukkuu sohvalla, kun sade putoaa hitaasti kaupungin ylle ja miehet palaavat kotiin pitkän työpäivän jälkeen",
+    ]
+    kept = language_id.keep_identified(documents(spark, list(enumerate(texts))), languages)
+    assert [r["doc_id"] for r in kept.collect()] == [0]
+
+
 def test_script_narrows_languages():
     model = language_id.train(["один два три", "one two three"], ["ru", "en"])
     assert language_id.Labeller(model).classify(["четыре", "four", "12"])[0] == ["ru", "en", "und"]
