@@ -8,7 +8,8 @@ that a space or line break joined to a word counts with that word, or to that
 of its ``first`` one. Either way section counts add up to the text's count.
 
 Defined cases: NULL and empty texts have one section without tokens. Sections
-must not overlap; tokens outside every section count only in the total.
+must not overlap; tokens outside every section count only in the total. White
+space of any length is encoded as the pattern says, without its backtracking.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,18 +29,32 @@ from pyspark.sql import functions as F
 from staffline.llm.arrow_text import decoded, text_portions
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# What the pattern's \s stands for, in runs that would exhaust the pattern's stack.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{4096,}")
+ONE_PIECE = "(?s).+"
 RESULT = "doc_id bigint, n_tokens bigint, sections array<struct<start:int,end:int,tokens:int>>"
 
 
-@functools.lru_cache(maxsize=2)
-def encoder(rank_file: str) -> tuple[tiktoken.Encoding, np.ndarray]:
+@functools.lru_cache(maxsize=4)
+def encoder(rank_file: str, pattern: str = PATTERN) -> tuple[tiktoken.Encoding, np.ndarray]:
     """A byte-level encoder and the number of bytes of each of its tokens."""
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     sizes = np.zeros(max(ranks.values()) + 1, np.int64)
     for token, rank in ranks.items():
         sizes[rank] = len(token)
-    return tiktoken.Encoding(os.path.basename(rank_file), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
+    return tiktoken.Encoding(os.path.basename(rank_file), pat_str=pattern, mergeable_ranks=ranks, special_tokens={}), sizes
+
+
+def encode(text: str, rank_file: str) -> list[int]:
+    """The text's tokens. All of a long run of white space but its last character is one piece, or all of it at the end."""
+    encoding, ids, done = encoder(rank_file)[0], [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        ids += encoding.encode_ordinary(text[done : run.start()])
+        ids += encoder(rank_file, ONE_PIECE)[0].encode_ordinary(text[run.start() : end])
+        done = end
+    return ids + encoding.encode_ordinary(text[done:])
 
 
 def token_spans(text: str, sizes: np.ndarray, ids: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -80,14 +96,14 @@ def count_tokens(docs: DataFrame, rank_file: str, sections: str | None = None, c
     given = F.lit(None).cast("array<struct<start:int,end:int>>") if sections is None else F.col(sections)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, sizes = encoder(rank_file)
+        sizes = encoder(rank_file)[1]
         for batch in batches:
             totals, spans = [], []
             for first, texts in text_portions(batch["text"]):
                 marked = batch["sections"].slice(first, len(texts)).to_pylist() if sections else [None] * len(texts)
                 for text, own in zip(decoded(texts), marked, strict=True):
                     bounds = line_sections(text) if own is None else np.array([(s["start"], s["end"]) for s in own], np.int64).reshape(-1, 2)
-                    ids = encoding.encode_ordinary(text)
+                    ids = encode(text, rank_file)
                     counts = np.zeros(len(bounds), np.int64)
                     if ids and len(bounds):
                         counts = tokens_per_section(token_spans(text, sizes, ids)[crossing == "last"], bounds)

@@ -78,3 +78,21 @@ def test_given_sections(spark, rank_file):
     docs = spark.sql("SELECT 1L AS doc_id, 'one two three' AS text, array(named_struct('start', 8, 'end', 13), named_struct('start', 0, 'end', 3)) AS fields")
     row = token_counts.count_tokens(docs, rank_file, "fields").first()
     assert row["n_tokens"] == 3 and [s["tokens"] for s in row["sections"]] == [1, 1]
+
+
+def test_long_white_space(spark, rank_file):
+    encoding, _ = token_counts.encoder(rank_file)
+    for space in (" ", "\n", " \t\r\n", "\u3000 \x85"):
+        run = (space * 6000)[:6000]
+        for text in (run, f"a{run}", f"{run}b", f"a{run}b 'll{run}.", f"{run}1\x1c{run}\n"):
+            assert token_counts.encode(text, rank_file) == encoding.encode_ordinary(text)
+    sizes = [5_000_000, 2_000_000, 1_200_000]
+    texts = [f"a{(space * size)[:size]}b" for space, size in zip((" ", "\t", " \n\t"), sizes, strict=True)]
+    found = {r["doc_id"]: r["n_tokens"] for r in token_counts.count_tokens(documents(spark, list(enumerate(texts))), rank_file).select("doc_id", "n_tokens").collect()}
+    # A space in front of a letter belongs to its token; other white space is never joined to it.
+    assert found[0] == 5_000_001
+    assert all(size // 3 < found[i] <= size + 2 for i, size in enumerate(sizes))
+
+
+def test_no_documents(spark, rank_file):
+    assert token_counts.count_tokens(documents(spark, []), rank_file).count() == 0
