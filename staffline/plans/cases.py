@@ -160,8 +160,7 @@ FROM resignations GROUP BY status
 def status_transition_findings(grievances: DataFrame, requests: DataFrame, resignations: DataFrame) -> DataFrame:
     """Rows whose status disagrees with the timestamps and links a move into it leaves behind.
 
-    The tables hold the current status only, so each allowed move is
-    checked by its trace: a case leaves OPEN/IN_REVIEW only by being
+    This looks at each row as it is now: a case leaves OPEN/IN_REVIEW only by being
     resolved or dismissed at a time not before it was opened, and a closed
     case carries that time; a decided leave request has an approver and was
     updated no earlier than created; an accepted or retracted notice was
@@ -200,8 +199,3 @@ def status_transition_findings(grievances: DataFrame, requests: DataFrame, resig
             )
         )
     return frames[0].unionByName(frames[1]).unionByName(frames[2])
-
-
-def grievance_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    t = tables(spark, folder, "grievances", "leave_requests", "resignations")
-    return status_transition_findings(t["grievances"], t["leave_requests"], t["resignations"])

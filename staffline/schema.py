@@ -263,6 +263,12 @@ STAFF_CHANGES = TableSpec(
     ),
 )
 
+# One row for each change of a row's status, its entry included.
+STATUS_HISTORIES = tuple(
+    TableSpec(name, (C("id", LONG), C("row_id", LONG), C("old_status", STR, True), C("new_status", STR), C("changed_at", TS)))
+    for name in ("leave_request_history", "grievance_history", "resignation_history")
+)
+
 HR_TABLES: tuple[TableSpec, ...] = (
     ACCESS_ROLES,
     DEPARTMENTS,
@@ -277,4 +283,4 @@ HR_TABLES: tuple[TableSpec, ...] = (
     RESIGNATIONS,
 )
 
-SPECS: dict[str, TableSpec] = {s.name: s for s in HR_TABLES + (STAFF_CHANGES,)}
+SPECS: dict[str, TableSpec] = {s.name: s for s in (*HR_TABLES, STAFF_CHANGES, *STATUS_HISTORIES)}

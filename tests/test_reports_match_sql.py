@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from staffline.plans import cases, checks, leave, org, payroll, staff
+from staffline.plans import cases, checks, leave, org, pay_history, payroll, staff
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -31,6 +31,8 @@ CASES = [
     (leave.approver_workload, leave.APPROVER_WORKLOAD_SQL),
     (payroll.payroll_totals_by_month, payroll.PAYROLL_TOTALS_BY_MONTH_SQL),
     (payroll.payroll_by_department_month, payroll.PAYROLL_BY_DEPARTMENT_MONTH_SQL),
+    (pay_history.payroll_by_department_at_period_end, pay_history.PAYROLL_BY_DEPARTMENT_AT_PERIOD_END_SQL),
+    (pay_history.annual_pay_statements, pay_history.ANNUAL_PAY_STATEMENTS_SQL),
 ]
 
 
