@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from staffline.functions.text import normalised_status
 from staffline.operators import integrity
 from staffline.operators.deletes import propagate_delete, restrict_blockers
+from staffline.operators.gate import refuse_if_broken
 from staffline.plans.common import tables
 from staffline.schema import HR_TABLES
-from staffline.sources.store import save
+from staffline.sources.store import publish, save
 from staffline.sources.tables import typed_table_scan, table_path
 from staffline.schema import LEAVE_REQUESTS
 
@@ -55,6 +56,17 @@ def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.integrity_report(hr_tables(spark, folder))
 
 
+def admit_tables(spark: SparkSession, folder: str, version: str) -> dict[str, DataFrame]:
+    """Store the HR tables of ``folder`` as the new ``version``, unless the integrity report finds anything.
+
+    Raises ``LoadRefused`` with the broken rules, and writes nothing then.
+    """
+    found = hr_tables(spark, folder)
+    # At most one row for each rule and column.
+    refuse_if_broken(integrity.integrity_report(found).collect())
+    return publish(spark, version, folder, found)
+
+
 CHECK_ENUM_DOMAIN_SQL = """
 SELECT 'leave_requests' AS table_name, 'domain' AS rule, 'status' AS column_name, id AS row_key FROM leave_requests
 WHERE status IS NOT NULL AND lower(strip_accents(status)) NOT IN ('pending', 'approved', 'rejected', 'cancelled')

@@ -17,6 +17,7 @@ import dataclasses
 import datetime as dt
 import uuid
 from collections.abc import Mapping
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,24 +73,40 @@ def write_table(df: DataFrame, folder: str, name: str, partition_by: list[str] |
     return df.sparkSession.read.parquet(path)
 
 
-def publish(spark: SparkSession, folder: str, source: str, changed: Mapping[str, DataFrame | Added]) -> dict[str, DataFrame]:
+class WriteGate(Protocol):
+    """What may still refuse a version after its rows are written: see ``staffline.operators.gate``."""
+
+    def watch(self, table: str, rows: DataFrame) -> DataFrame: ...
+
+    def close(self) -> None: ...
+
+
+def publish(
+    spark: SparkSession, folder: str, source: str, changed: Mapping[str, DataFrame | Added], gate: WriteGate | None = None
+) -> dict[str, DataFrame]:
     """Write ``changed`` as the version ``folder`` of the tables in ``source``.
 
     A DataFrame replaces its table, ``Added`` rows join it, and every other
-    table stays as ``source`` has it. Returns the rows written per table.
+    table stays as ``source`` has it. Where ``gate`` refuses the written rows,
+    no version appears. Returns the rows written per table.
     """
     files = table_files(spark, source)
     written = {}
     for name, table in changed.items():
         more = isinstance(table, Added)
         # Apart from the tables of a plain folder, so that nobody takes the rows for a whole table.
-        written[name] = write_table(table.rows if more else table, f"{folder}/rows", name)
+        rows = table.rows if more else table
+        written[name] = write_table(gate.watch(name, rows) if gate else rows, f"{folder}/rows", name)
         files[name] = [*(files[name] if more else []), f"{folder}/rows/{name}.parquet"]
+    if gate:
+        gate.close()
     manifest = spark.createDataFrame(list(files.items()), "table_name string, files array<string>")
     manifest.coalesce(1).write.parquet(f"{folder}/manifest")
     return written
 
 
-def save(spark: SparkSession, source: str, job: str, changed: Mapping[str, DataFrame | Added]) -> dict[str, DataFrame]:
+def save(
+    spark: SparkSession, source: str, job: str, changed: Mapping[str, DataFrame | Added], gate: WriteGate | None = None
+) -> dict[str, DataFrame]:
     """Publish what a job changed in ``source`` as a new version in a folder of its own."""
-    return publish(spark, new_run_folder(spark, job), source, changed)
+    return publish(spark, new_run_folder(spark, job), source, changed, gate)
