@@ -265,7 +265,7 @@ def _year_bounds(year: int) -> tuple[dt.date, dt.date]:
     return dt.date(year, 1, 1), dt.date(year, 12, 31)
 
 
-def _approved_in_year(requests: DataFrame, year: int) -> DataFrame:
+def approved_in_year(requests: DataFrame, year: int) -> DataFrame:
     lo, hi = _year_bounds(year)
     s = F.greatest(F.col("start_date"), F.lit(lo))
     e = F.least(F.col("end_date"), F.lit(hi))
@@ -307,7 +307,7 @@ def daily_absence(requests: DataFrame, year: int = 2023) -> DataFrame:
     """
     spark = requests.sparkSession
     cal = year_calendar(spark, year)
-    spans = _approved_in_year(requests, year)
+    spans = approved_in_year(requests, year)
     reqs = _coverage(spans, cal, "requests")
     days = (
         spans.filter(F.col("employee_id").isNotNull())
@@ -338,7 +338,7 @@ GROUP BY cal.day
 def approx_absence(requests: DataFrame, year: int = 2023, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct employees on approved leave per day, one HyperLogLog pass."""
     spark = requests.sparkSession
-    days = _approved_in_year(requests, year).select("employee_id", F.explode(F.sequence("s", "e")).alias("day"))
+    days = approved_in_year(requests, year).select("employee_id", F.explode(F.sequence("s", "e")).alias("day"))
     est = days.groupBy("day").agg(F.approx_count_distinct("employee_id", rsd).alias("absent_estimate"))
     return year_calendar(spark, year).join(est, "day", "left").select(
         "day", F.greatest(F.coalesce("absent_estimate", F.lit(0)), F.lit(0)).cast("bigint").alias("absent_estimate")
