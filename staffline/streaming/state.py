@@ -9,7 +9,7 @@ update of every key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.sources.tables import conform
@@ -42,12 +42,13 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
-def run_to_state(updates: DataFrame, keys: list[str], run_folder: str) -> DataFrame:
+def run_to_state(updates: DataFrame, keys: list[str], run_folder: str, newest: Column | str = "batch_id") -> DataFrame:
     """Run ``updates`` (a streaming aggregate) until the input is drained; return the state.
 
     Uses ``availableNow`` so a run processes everything present and stops;
     running it again with the same ``run_folder`` resumes from the checkpoint
-    and processes only what arrived since.
+    and processes only what arrived since. ``newest`` orders the updates of a
+    key, where one batch can bring several.
     """
     spark = updates.sparkSession
     out = f"{run_folder}/updates"
@@ -56,7 +57,9 @@ def run_to_state(updates: DataFrame, keys: list[str], run_folder: str) -> DataFr
         batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     # State grows with the distinct keys, so it lives on disk rather than in memory.
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", DISK_STATE)
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, DISK_STATE)
     query = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", f"{run_folder}/checkpoint")
@@ -65,14 +68,18 @@ def run_to_state(updates: DataFrame, keys: list[str], run_folder: str) -> DataFr
         .start()
     )
     query.awaitTermination()
+    if before is None:
+        spark.conf.unset(setting)
+    else:
+        spark.conf.set(setting, before)
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-    return current_state(spark, out, keys)
+    return current_state(spark, out, keys, newest)
 
 
-def current_state(spark: SparkSession, updates_folder: str, keys: list[str]) -> DataFrame:
+def current_state(spark: SparkSession, updates_folder: str, keys: list[str], newest: Column | str = "batch_id") -> DataFrame:
     """The newest written update of every key."""
     stored = spark.read.parquet(updates_folder)
     values = [c for c in stored.columns if c not in keys and c != "batch_id"]
-    latest = stored.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    latest = stored.groupBy(*keys).agg(F.max_by(F.struct(*values), newest).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

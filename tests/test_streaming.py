@@ -6,9 +6,13 @@ import random
 import shutil
 import tempfile
 
+import pytest
+
 from staffline.schema import SPECS
 from staffline.sources.tables import load_tables
+from staffline.streaming.accounts import LINK_WAITING_ACCOUNTS_SQL, link_accounts, link_waiting_accounts_stream
 from staffline.streaming.feeds import ingest_feed, newest_person_state, status_counts, stream_status_counts
+from tests.oracle import assert_same, duck
 
 
 def test_streamed_state_equals_batch_state(spark):
@@ -69,3 +73,35 @@ def test_status_counts_survive_a_restart(spark, sf01):
     folder, run = tempfile.mkdtemp(prefix="requests-") + "/leave_requests", tempfile.mkdtemp(prefix="run-")
     found = _stream_with_restart(_in_pieces(requests, folder, "created_at"), lambda: stream_status_counts(spark, folder, run))
     assert found == {tuple(r) for r in status_counts(requests).collect()}
+
+
+def test_accounts_wait_for_their_employee_across_restarts(spark):
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    folder, run = tempfile.mkdtemp(prefix="arrivals-"), tempfile.mkdtemp(prefix="run-")
+
+    def arrive(accounts=(), employees=()):
+        """Add made-up rows ``(id, employee, hour)`` and ``(id, hour)`` to both tables, then run the stream to their end."""
+        rows = {
+            "user_accounts": [(i, f"u{i}", f"{i}@x.org", "h", None, employee, True, start + dt.timedelta(hours=hour)) for i, employee, hour in accounts],
+            "employees": [
+                (i, "A", "B", f"{i}@x.org", None, None, None, "ACTIVE", start + dt.timedelta(hours=hour), None) for i, hour in employees
+            ],
+        }
+        for name, new in rows.items():
+            spark.createDataFrame(new, SPECS[name].struct).coalesce(1).write.mode("append").parquet(f"{folder}/{name}")
+        found = link_accounts(spark, f"{folder}/user_accounts", f"{folder}/employees", run, disorder="1 hour").collect()
+        return {r["id"]: r["outcome"] for r in found}
+
+    # Three accounts come first; one of them belongs to nobody.
+    assert arrive([(1, 10, 0), (2, 20, 1), (3, 30, 1), (4, None, 1)], [(5, 0)]) == {1: "waiting", 2: "waiting", 3: "waiting"}
+    assert arrive([(5, 10, 2)], [(10, 1)]) == {1: "waited", 2: "waiting", 3: "waiting", 5: "at_once"}
+    # Exactly twelve hours are in time. The last rows move the clock on, which ends the wait of account 3.
+    arrive([], [(20, 13)])
+    arrive([(6, 60, 40)], [(60, 40)])
+    assert arrive([(7, 60, 41)], [(61, 41)]) == {1: "waited", 2: "waited", 3: "timed_out", 5: "at_once", 6: "at_once", 7: "at_once"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_linked_accounts_match_sql(spark, data_root, folder):
+    folder = os.path.join(data_root, folder)
+    assert_same(link_waiting_accounts_stream(spark, folder), duck(folder), LINK_WAITING_ACCOUNTS_SQL)
