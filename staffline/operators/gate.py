@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from staffline.operators.integrity import domain_flags, length_flags, not_null_flags
@@ -19,21 +19,30 @@ class LoadRefused(ValueError):
         super().__init__("; ".join(f"{table}.{column} breaks {rule} in {rows} rows" for (table, rule, column), rows in sorted(broken.items())))
 
 
+Flags = list[tuple[str, str, Column]]
+
+
+def declared_rules(table: str) -> Flags:
+    """The not-null, domain and length rules of a table, as ``(rule, column, broken)``."""
+    spec = SPECS.get(table)
+    return [flag for rules in (not_null_flags, domain_flags, length_flags) for flag in rules(spec)] if spec else []
+
+
 class Gate:
-    """Counts rows that break the not-null, domain and length rules while they are written.
+    """Counts rows that break a rule while they are written. ``rules`` gives those of a table.
 
     The counts come with the write itself, without another pass. Repeated
     tasks can raise a count, but none is ever 0 while a written row breaks its
     rule. Keys and references need other rows; the integrity report checks those.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, rules: Callable[[str], Flags] = declared_rules) -> None:
+        self.rules = rules
         self.watched: list[tuple[list[tuple[str, str, str]], Observation]] = []
 
     def watch(self, table: str, rows: DataFrame) -> DataFrame:
-        """``rows``, counted as they pass. Tables without declared rules pass as they are."""
-        spec = SPECS.get(table)
-        flags = [flag for rules in (not_null_flags, domain_flags, length_flags) for flag in rules(spec)] if spec else []
+        """``rows``, counted as they pass. Tables without rules pass as they are."""
+        flags = self.rules(table)
         if not flags:
             return rows
         counts = Observation()

@@ -20,12 +20,6 @@ from staffline.sources.store import checkpointed
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
-def next_id(df: DataFrame, column: str = "id") -> int:
-    """Largest existing id, 0 for an empty table."""
-    value = df.agg(F.max(column)).first()[0]
-    return int(value) if value is not None else 0
-
-
 def assign_ids(df: DataFrame, order_by: list[str | Column], start_after: int, id_col: str = "id") -> DataFrame:
     """Number the rows of ``df`` densely after ``start_after`` in ``order_by`` order.
 

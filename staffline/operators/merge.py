@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffline.functions.text import folded
-from staffline.operators.ids import assign_ids, next_id
+from staffline.operators.ids import assign_ids
 from staffline.schema import NOW, SPECS, TODAY
+from staffline.sources.issued import next_id
 
 # Tasks that share the rows of one join key.
 SPREAD = 8

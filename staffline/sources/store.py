@@ -21,7 +21,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffline.sources.tables import table_files
+from staffline.sources.issued import remember_ids
+from staffline.sources.tables import load_tables, table_files
 
 
 class NoSharedFolder(RuntimeError):
@@ -87,7 +88,8 @@ def publish(
     """Write ``changed`` as the version ``folder`` of the tables in ``source``.
 
     A DataFrame replaces its table, ``Added`` rows join it, and every other
-    table stays as ``source`` has it. Where ``gate`` refuses the written rows,
+    table stays as ``source`` has it. A replaced table remembers the ids of
+    its removed rows. Where ``gate`` refuses the written rows,
     no version appears. Returns the rows written per table.
     """
     files = table_files(spark, source)
@@ -96,6 +98,8 @@ def publish(
         more = isinstance(table, Added)
         # Apart from the tables of a plain folder, so that nobody takes the rows for a whole table.
         rows = table.rows if more else table
+        if not more and name in files and "id" in rows.columns:
+            rows = remember_ids(rows, load_tables(spark, source, [name])[name])
         written[name] = write_table(gate.watch(name, rows) if gate else rows, f"{folder}/rows", name)
         files[name] = [*(files[name] if more else []), f"{folder}/rows/{name}.parquet"]
     if gate:
