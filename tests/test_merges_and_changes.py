@@ -1,6 +1,5 @@
 """Merged lookups, reconciled feeds and compared versions against plain Python on whole tables."""
 
-import unicodedata
 from collections import Counter
 
 import pytest
@@ -15,18 +14,7 @@ from staffline.plans.lifecycle import offboard_leavers
 from staffline.plans.version_changes import offboarding_changes
 from staffline.sources.store import Added, save
 from staffline.sources.tables import load_tables
-
-
-def fold(text):
-    """Trimmed, ignoring case and accents."""
-    return None if text is None else "".join(c for c in unicodedata.normalize("NFD", str(text).strip(" ").casefold()) if not unicodedata.combining(c))
-
-
-def published_version(spark, job):
-    """The newest version that a job has published in this session."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{spark.sparkContext.getCheckpointDir().rsplit('/', 1)[0]}/staffline/{job}")
-    runs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
-    return max((run.getModificationTime(), run.getPath().toString()) for run in runs)[1]
+from tests.plain import fold, published_version
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -38,7 +26,7 @@ def test_merged_lookups(spark, data_root, folder):
     for lookup in LOOKUPS:
         groups = {}
         for r in before[lookup]:
-            groups.setdefault(fold(r["name"]), set()).add(r["id"])
+            groups.setdefault(fold(r["name"].strip(" ")), set()).add(r["id"])
         moves[lookup] = {i: min(ids) for ids in groups.values() for i in ids if i != min(ids)}
         uses = Counter(r[column] for table, child, column in REFERRING if table == lookup for r in before[child])
         expected += [(lookup, i, kept, uses[i]) for i, kept in moves[lookup].items()]
@@ -77,6 +65,9 @@ def test_reconciled_feed(spark, data_root, folder):
     def person(r):
         return r["email"] and r["email"].strip(" ").lower()
 
+    def trimmed(value):
+        return None if value is None else fold(str(value).strip(" "))
+
     latest = {}
     for r in t["staff_changes"]:
         if person(r) not in latest or r["change_seq"] > latest[person(r)]["change_seq"]:
@@ -86,7 +77,7 @@ def test_reconciled_feed(spark, data_root, folder):
     for r in t["employees"]:
         if said := latest.get(person(r)):
             stored = r.asDict() | {"department_name": names.get(r["department_id"]), "manager_email": emails.get(r["manager_id"])}
-            expected += [(r["id"], f, stored[f] and str(stored[f]), said[f] and str(said[f])) for f in FIELDS if fold(stored[f]) != fold(said[f])]
+            expected += [(r["id"], f, stored[f] and str(stored[f]), said[f] and str(said[f])) for f in FIELDS if trimmed(stored[f]) != trimmed(said[f])]
     assert sorted(map(str, map(tuple, reconcile_staff_feed(spark, f"{data_root}/{folder}").collect()))) == sorted(map(str, expected))
 
 
