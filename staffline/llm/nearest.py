@@ -2,11 +2,12 @@
 
 Vectors are cut into lists of similar size around centroids; those near a
 border go to several lists. Centroids are few enough for every task's memory,
-where a graph of near centroids is walked to find the lists of a vector. A query
-is compared with every centroid. It reads all lists whose centroids are hardly
-farther than the nearest one, and at least a fixed share of the lists, since the
-neighbours of vectors without clusters are spread over many. Scores of the
-vectors found are exact.
+where a graph of near centroids is walked to find the lists of a vector or
+query. A query reads its nearest lists, but none whose centroid is too much
+farther than the nearest one. How many lists and how much farther is measured on
+a sample, so that the lists read hold ``RECALL`` of the true neighbours there:
+few lists where vectors form clusters, more where they do not, and a falling
+share of them as the table grows. Scores of the vectors found are exact.
 
 Lists are kept in bundles, so that a vector or query travels once per bundle,
 with one bit for each of its lists there.
@@ -33,13 +34,15 @@ from pyspark.sql import functions as F
 
 from staffline.sources.store import new_run_folder, write_table
 
-LIST_ROWS = 256
-MOST_LISTS = 4096
+LIST_ROWS = 64
+# As many centroids as fit every task; beyond a million vectors the lists grow longer.
+MOST_LISTS = 16_384
 # Centroids are fitted to at most this many vectors; every vector is indexed.
 SAMPLE_ROWS = 32_768
 LINKS, BEAM = 16, 64
 COPY_RATIO, MOST_COPIES = 1.12, 4
-PROBE_RATIO, LEAST_PROBES, LEAST_SHARE = 1.5, 8, 1 / 3
+RECALL = 0.95
+TRIAL_QUERIES = 512
 BUNDLE = 64  # lists, one for each bit of a bigint
 GROUP_ROWS = 16_384
 
@@ -51,6 +54,8 @@ class CentroidGraph:
     centroids: np.ndarray
     links: np.ndarray
     longest: float  # length that every indexed vector is filled up to
+    probes: int = 1  # lists that a query reads at most
+    ratio: float = math.inf  # and how much farther than the nearest one their centroids may be
 
     def lifted(self, vectors: np.ndarray) -> np.ndarray:
         """Indexed vectors with the coordinate that makes them equally long."""
@@ -61,30 +66,34 @@ class CentroidGraph:
         """Queries scaled to the same length, which keeps the order of inner products."""
         return np.column_stack([queries * (self.longest / np.linalg.norm(queries, axis=1))[:, None], np.zeros(len(queries))])
 
-    def search(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each point's ``BEAM`` nearest centroids found, nearest first, and their squared distances."""
+    def search(self, points: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each point's ``wanted`` nearest centroids found, nearest first, and their squared distances."""
         n, lists = len(points), len(self.centroids)
-        width = min(BEAM, lists)
+        width = min(max(BEAM, wanted), lists)
+        steps = max(1, width // BEAM)  # centroids whose links are followed at once
         rows = np.arange(n)[:, None]
         seen = np.zeros((n, lists), bool)
+        own = np.einsum("ij,ij->i", points, points)[:, None]
+        lengths = np.einsum("ij,ij->i", self.centroids, self.centroids)
 
         def measured(ids: np.ndarray) -> np.ndarray:
-            return ((self.centroids[ids] - points[:, None]) ** 2).sum(axis=2)
+            return np.maximum(own + lengths[ids] - 2 * np.einsum("nkd,nd->nk", self.centroids[ids], points), 0)
 
-        ids = np.broadcast_to(np.linspace(0, lists - 1, width).astype(np.int64), (n, width)).copy()
+        ids = np.broadcast_to(np.linspace(0, lists - 1, min(BEAM, lists)).astype(np.int64), (n, min(BEAM, lists))).copy()
         seen[rows, ids] = True
         far = measured(ids)
         walked = np.zeros(ids.shape, bool)
         while True:
             order = np.argsort(far, axis=1, kind="stable")[:, :width]
             ids, far, walked = (np.take_along_axis(x, order, 1) for x in (ids, far, walked))
-            nearest = np.where(walked | np.isinf(far), np.inf, far)
-            following = nearest.argmin(axis=1)[:, None]
-            if np.isinf(np.take_along_axis(nearest, following, 1)).all():
-                return ids, far
-            np.put_along_axis(walked, following, True, 1)
-            around = self.links[np.take_along_axis(ids, following, 1)[:, 0]]
-            more = np.where(seen[rows, around], np.inf, measured(around))
+            open_first = np.argsort(walked | np.isinf(far), axis=1, kind="stable")[:, :steps]
+            if (np.take_along_axis(walked, open_first, 1) | np.isinf(np.take_along_axis(far, open_first, 1))).all():
+                return ids[:, :wanted], far[:, :wanted]
+            np.put_along_axis(walked, open_first, True, 1)
+            around = np.sort(self.links[np.take_along_axis(ids, open_first, 1)].reshape(n, -1), axis=1)
+            known = seen[rows, around]
+            known[:, 1:] |= around[:, 1:] == around[:, :-1]
+            more = np.where(known, np.inf, measured(around))
             seen[rows, around] = True
             ids, far = np.concatenate([ids, around], axis=1), np.concatenate([far, more], axis=1)
             walked = np.concatenate([walked, np.zeros(around.shape, bool)], axis=1)
@@ -107,38 +116,70 @@ def balanced_centroids(points: np.ndarray, lists: int) -> np.ndarray:
     return np.stack([points[g].mean(axis=0) for g in groups])
 
 
-def fit(sample: np.ndarray, longest: float, lists: int) -> CentroidGraph:
-    """Centroids for ``lists`` posting lists and the graph over them."""
+def fit(sample: np.ndarray, longest: float, lists: int, rows: int, k: int) -> CentroidGraph:
+    """Centroids for ``lists`` posting lists of ``rows`` vectors, the graph over them, and what a query for ``k`` reads."""
     graph = CentroidGraph(np.zeros((0, 0)), np.zeros((0, 0), np.int64), longest)
     graph.centroids = balanced_centroids(graph.lifted(sample), lists)
     n = len(graph.centroids)
-    near = [np.argsort(((graph.centroids - c) ** 2).sum(axis=1), kind="stable")[1 : LINKS + 1] for c in graph.centroids]
+    lengths = (graph.centroids**2).sum(axis=1)
+    near = []
+    for first in range(0, n, 1024):
+        far = lengths - 2 * graph.centroids[first : first + 1024] @ graph.centroids.T
+        far[np.arange(len(far)), first + np.arange(len(far))] = np.inf
+        near.append(np.argpartition(far, min(LINKS, n - 1) - 1, axis=1)[:, : min(LINKS, n - 1)] if n > 1 else np.zeros((1, 0), np.int64))
     anywhere = np.random.default_rng(0).integers(0, n, (n, 4))
-    graph.links = np.concatenate([np.array(near, np.int64).reshape(n, -1), anywhere], axis=1)
+    graph.links = np.concatenate([np.concatenate(near), anywhere], axis=1)
+    graph.probes, graph.ratio = measured_reads(graph, sample, rows, k)
     return graph
 
 
+def measured_reads(graph: CentroidGraph, sample: np.ndarray, rows: int, k: int) -> tuple[int, float]:
+    """How many lists, and how much farther ones, trial queries must read to find ``RECALL`` of their neighbours."""
+    lists = len(graph.centroids)
+    asked = np.random.default_rng(1).permutation(len(sample))[:TRIAL_QUERIES]
+    near = min(len(sample) - 1, max(1, round(k * len(sample) / rows)))  # as rare among the sample as the k nearest among all
+    if lists == 1 or near < 1:
+        return lists, math.inf
+    points = graph.aimed(sample[asked])
+    far = (points**2).sum(axis=1)[:, None] - 2 * points @ graph.centroids.T + (graph.centroids**2).sum(axis=1)
+    rank = np.argsort(np.argsort(far, axis=1, kind="stable"), axis=1)
+    scores = sample[asked] @ sample.T
+    scores[np.arange(len(asked)), asked] = -np.inf
+    best = np.argpartition(-scores, near - 1, axis=1)[:, :near]
+    homes = np.concatenate([lists_stored_in(sample[part], graph) for part in np.array_split(best.reshape(-1), -(-best.size // 1024))])
+    query = np.repeat(np.arange(len(asked)), near)
+    place = np.where(homes, rank[query], lists).min(axis=1)
+    ratio = np.where(homes, far[query], np.inf).min(axis=1) / np.maximum(far.min(axis=1)[query], 1e-12)
+    # Few neighbours need a list that is far off and yet among the nearest ones, so the ratio may be generous.
+    return int(np.quantile(place, RECALL, method="higher")) + 1, float(np.quantile(ratio, (1 + RECALL) / 2, method="higher")) + 1e-9
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64)
 
 
+def chosen_lists(lists: np.ndarray, near: np.ndarray, graph: CentroidGraph) -> np.ndarray:
+    """Found lists that are ``near`` enough, as one flag for each point and list."""
+    row, at = np.nonzero(near)
+    chosen = np.zeros((len(lists), len(graph.centroids)), bool)
+    chosen[row, lists[row, at]] = True
+    return chosen
+
+
 def lists_read(queries: np.ndarray, graph: CentroidGraph) -> np.ndarray:
     """Whether each query reads each list (query x list)."""
-    points, centroids = graph.aimed(queries), graph.centroids
-    far = (points**2).sum(axis=1)[:, None] - 2 * points @ centroids.T + (centroids**2).sum(axis=1)
-    least = min(len(centroids), max(LEAST_PROBES, math.ceil(LEAST_SHARE * len(centroids))))
-    return far <= np.maximum(far.min(axis=1) * PROBE_RATIO, np.partition(far, least - 1, axis=1)[:, least - 1])[:, None]
+    lists, far = graph.search(graph.aimed(queries), graph.probes)
+    near = np.isfinite(far) & (far <= far[:, :1] * graph.ratio)
+    near[:, 0] = True
+    return chosen_lists(lists, near, graph)
 
 
 def lists_stored_in(vectors: np.ndarray, graph: CentroidGraph) -> np.ndarray:
     """Whether each vector is stored in each list (vector x list)."""
-    lists, far = graph.search(graph.lifted(vectors))
-    near = far <= far[:, :1] * COPY_RATIO
-    near[:, :1], near[:, MOST_COPIES:] = True, False
-    row, at = np.nonzero(near & np.isfinite(far))
-    chosen = np.zeros((len(vectors), len(graph.centroids)), bool)
-    chosen[row, lists[row, at]] = True
-    return chosen
+    lists, far = graph.search(graph.lifted(vectors), MOST_COPIES)
+    near = np.isfinite(far) & (far <= far[:, :1] * COPY_RATIO)
+    near[:, 0] = True
+    return chosen_lists(lists, near, graph)
 
 
 def _in_bundles(vectors: DataFrame, graph: CentroidGraph, choose: Callable[[np.ndarray, CentroidGraph], np.ndarray]) -> DataFrame:
@@ -210,8 +251,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, folder: str, k: int = 20) ->
         return spark.createDataFrame([], result)
     rows = rows.filter(F.size("vector") == lengths["parts"])
     longest = rows.select(F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x)) ** 0.5).first()[0]
-    sample = rows.select("vector").orderBy(F.xxhash64("id", "vector"), "id").limit(SAMPLE_ROWS).toArrow()["vector"].combine_chunks()
-    graph = fit(_matrix(sample), longest, min(MOST_LISTS, max(1, lengths["count"] // LIST_ROWS)))
+    # A hash picks about twice the sample first, so that no task sends more than its share.
+    share = min(1.0, 2 * SAMPLE_ROWS / lengths["count"])
+    picked = rows.filter(F.pmod(F.xxhash64("vector", "id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    sample = _matrix(picked.select("vector").orderBy(F.xxhash64("id", "vector"), "id").limit(SAMPLE_ROWS).toArrow()["vector"].combine_chunks())
+    graph = fit(sample, longest, min(MOST_LISTS, len(sample), max(1, lengths["count"] // LIST_ROWS)), lengths["count"], k)
 
     copies = Window.partitionBy("vector").orderBy("id")
     needed = rows.withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1).select("id", "vector")

@@ -59,3 +59,23 @@ def test_recall_over_few_and_many_lists(spark, data_root, monkeypatch, list_rows
         hits += len(best & {result[ids[at], n][0] for n in range(1, 21)})
         total += 20
     assert hits >= 0.9 * total, hits / total
+
+
+def test_a_larger_table_reads_a_smaller_share():
+    """Vectors in groups: few lists hold a query's neighbours, and ever fewer of all lists as the table grows."""
+    rng = np.random.default_rng(6)
+    shares = []
+    for rows in (2_000, 32_000):
+        groups = rng.normal(size=(rows // 100, 16))
+        vectors = np.repeat(groups, 100, axis=0) + 0.2 * rng.normal(size=(rows, 16))
+        longest = float(np.linalg.norm(vectors, axis=1).max())
+        graph = nearest.fit(vectors, longest, rows // nearest.LIST_ROWS, rows, 20)
+        asked = rng.choice(rows, 200, replace=False)
+        read = nearest.lists_read(vectors[asked], graph)
+        stored = np.concatenate([nearest.lists_stored_in(part, graph) for part in np.array_split(vectors, rows // 1000)])
+        scores = vectors[asked] @ vectors.T
+        scores[np.arange(200), asked] = -np.inf
+        best = np.argpartition(-scores, 20, axis=1)[:, :20]
+        assert np.mean([(stored[b] & r).any(axis=1).mean() for b, r in zip(best, read, strict=True)]) >= 0.9
+        shares.append(np.mean([(stored & r).any(axis=1).mean() for r in read[:50]]))
+    assert shares[1] < 0.5 * shares[0] and shares[1] < 0.1, shares
