@@ -31,31 +31,75 @@ from staffline.llm.exact_dedup import text_digest
 
 SEQUENCE_BYTES = 8192
 BLOCK_ROWS = 8192
+CHUNK_BINS = 64
 RESULT = "doc_id bigint, piece int, start bigint, length bigint, sequence_id bigint, offset bigint"
 
 
+class OpenSequences:
+    """Open bins by free room, in chunks that know what all their bins hold.
+
+    Where every bin of a chunk has an item's source or cluster, the chunk is
+    passed over at once. With few sources most bins conflict, and looking at
+    them one by one would take time that grows with the square of the items.
+    """
+
+    def __init__(self) -> None:
+        self.chunks: list[list[tuple[int, int]]] = [[]]  # (free room, bin), ascending throughout
+        self.common: list[tuple[int, int]] = [(-1, -1)]  # bits that all bins of a chunk have, or fewer
+        self.held: list[tuple[int, int]] = []
+
+    def shared(self, chunk: list[tuple[int, int]]) -> tuple[int, int]:
+        sources = clusters = -1
+        for _, number in chunk:
+            sources &= self.held[number][0]
+            clusters &= self.held[number][1]
+        return sources, clusters
+
+    def take(self, size: int, source: int, cluster: int) -> tuple[int, int] | None:
+        """Remove and return the tightest bin with ``size`` room that has neither bit."""
+        for c in range(bisect_left(self.chunks, (size, -1), key=lambda chunk: chunk[-1] if chunk else (-1, -1)), len(self.chunks)):
+            if self.common[c][0] & source or self.common[c][1] & cluster:
+                continue
+            chunk = self.chunks[c]
+            for at in range(bisect_left(chunk, (size, -1)), len(chunk)):
+                sources, clusters = self.held[chunk[at][1]]
+                if not (sources & source or clusters & cluster):
+                    found = chunk.pop(at)
+                    if not chunk and len(self.chunks) > 1:
+                        del self.chunks[c], self.common[c]
+                    return found
+            self.common[c] = self.shared(chunk)
+        return None
+
+    def put(self, free: int, number: int) -> None:
+        c = min(bisect_left(self.chunks, (free, number), key=lambda chunk: chunk[-1] if chunk else (-1, -1)), len(self.chunks) - 1)
+        chunk = self.chunks[c]
+        insort(chunk, (free, number))
+        sources, clusters = self.held[number]
+        self.common[c] = (self.common[c][0] & sources, self.common[c][1] & clusters)
+        if len(chunk) > 2 * CHUNK_BINS:
+            self.chunks[c : c + 1] = [chunk[:CHUNK_BINS], chunk[CHUNK_BINS:]]
+            self.common[c : c + 1] = [self.shared(part) for part in self.chunks[c : c + 2]]
+
+
 def best_fit(sizes: Sequence[int], groups: Sequence[tuple[int, int]], capacity: int) -> list[int]:
     """The bin of each item, none larger than ``capacity``.
 
     ``groups`` holds each item's source and cluster as bitmaps of one bit, or 0
     for none; no bin gets the same bit twice.
     """
-    room: list[tuple[int, int]] = []  # (free room, bin), in this order
-    held: list[tuple[int, int]] = []
+    bins = OpenSequences()
     chosen = [0] * len(sizes)
     for item in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
         size, (source, cluster) = sizes[item], groups[item]
-        for at in range(bisect_left(room, (size, -1)), len(room)):
-            free, number = room[at]
-            sources, clusters = held[number]
-            if not (sources & source or clusters & cluster):
-                del room[at]
-                held[number] = (sources | source, clusters | cluster)
-                break
+        if found := bins.take(size, source, cluster):
+            free, number = found
+            sources, clusters = bins.held[number]
+            bins.held[number] = (sources | source, clusters | cluster)
         else:
-            free, number = capacity, len(held)
-            held.append((source, cluster))
-        insort(room, (free - size, number))
+            free, number = capacity, len(bins.held)
+            bins.held.append((source, cluster))
+        bins.put(free - size, number)
         chosen[item] = number
     return chosen
 

@@ -1,3 +1,4 @@
+import random
 import textwrap
 
 import pytest
@@ -91,6 +92,42 @@ def test_tightest_compatible_sequence_is_chosen():
     assert packing.best_fit([5, 5], [(0, 1), (0, 1)], 10) == [0, 1]
 
 
+def plain_best_fit(sizes, groups, capacity):
+    """Every open sequence looked at for every item."""
+    free, held, chosen = [], [], [0] * len(sizes)
+    for item in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
+        fits = [(room, n) for n, room in enumerate(free) if room >= sizes[item] and not any(a & b for a, b in zip(held[n], groups[item], strict=True))]
+        n = min(fits)[1] if fits else len(free)
+        if not fits:
+            free.append(capacity)
+            held.append((0, 0))
+        free[n] -= sizes[item]
+        held[n] = tuple(a | b for a, b in zip(held[n], groups[item], strict=True))
+        chosen[item] = n
+    return chosen
+
+
+@pytest.mark.parametrize("sources", [1, 2, 30])
+def test_best_fit_equals_a_full_search(sources):
+    pick = random.Random(sources)
+    for capacity in (40, 900):
+        sizes = [pick.randrange(capacity // pick.choice([1, 4]) + 1) for _ in range(600)]
+        groups = [(pick.choice([0, 1 << pick.randrange(sources)]), 1 << pick.randrange(50)) for _ in sizes]
+        assert packing.best_fit(sizes, groups, capacity) == plain_best_fit(sizes, groups, capacity)
+
+
+def test_one_source_takes_no_quadratic_time():
+    # Each text needs a sequence of its own; looking at all open ones would take over 30 million steps.
+    looked = []
+    held = packing.OpenSequences.shared
+    packing.OpenSequences.shared = lambda self, chunk: looked.append(len(chunk)) or held(self, chunk)
+    try:
+        assert sorted(packing.best_fit([10] * 8192, [(1, 0)] * 8192, 1000)) == list(range(8192))
+    finally:
+        packing.OpenSequences.shared = held
+    assert sum(looked) < 100_000
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     assert packing.pack_texts(docs).count() == 0
