@@ -42,6 +42,7 @@ GOLAY_GENERATOR = 0b101011100011
 # Rows of one key that are compared in one task; a key with more is split into
 # blocks, and pairs of blocks are compared in tasks of their own.
 BLOCK_ROWS = 8192
+MOST_BROADCAST = 100_000  # rows of two numbers
 
 
 def fingerprint(text: bytes, words_per_shingle: int) -> int:
@@ -185,22 +186,23 @@ def links(fps: DataFrame) -> DataFrame:
     """``a, b``: node pairs that connect all fingerprints within ``MAX_BITS`` bits.
 
     ``fps`` has one row ``fp, node`` per distinct fingerprint. The rows of a key
-    that holds more than a ten-thousandth of all rows are dealt to blocks, and
-    every two blocks meet in a group of their own. A sample finds those keys: it
-    decides how rows are spread and never which are compared.
+    that holds more than ``BLOCK_ROWS`` are dealt to blocks of about that size,
+    and every two blocks meet in a group of their own, so no task grows with the
+    table. A sample finds those keys: it decides how rows are spread and never
+    which are compared.
     """
     sample = 16
     keyed = _keyed(fps)
     sizes = _keyed(fps.filter(F.pmod(F.xxhash64("fp"), F.lit(sample)) == 0)).groupBy("key").count().checkpoint()
-    block = max(BLOCK_ROWS, (sizes.agg(F.sum("count")).first()[0] or 0) * sample // 10_000)
-    # At most 10,000 rows by the choice of block, so the broadcast is bounded.
-    large = sizes.filter(F.col("count") * sample > block).select("key", F.ceil(F.col("count") * sample / block).cast("int").alias("blocks"))
+    large = sizes.filter(F.col("count") * sample > BLOCK_ROWS).select("key", F.ceil(F.col("count") * sample / BLOCK_ROWS).cast("int").alias("blocks"))
+    if large.count() <= MOST_BROADCAST:
+        large = F.broadcast(large)
     mine = F.pmod(F.xxhash64("fp"), F.col("blocks")).cast("int")
     met = F.when(F.col("blocks").isNull(), F.array(F.lit(0))).otherwise(
         F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.greatest(mine, other) * 65_536 + F.least(mine, other))
     )
     grouped = (
-        keyed.join(F.broadcast(large), "key", "left")
+        keyed.join(large, "key", "left")
         .select("key", "fp", "node", F.explode(met).alias("met"))
         .select(F.xxhash64("key", "met").alias("grp"), "fp", "node")
     )
