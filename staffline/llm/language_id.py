@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.llm.arrow_text import decoded, text_portions
-from staffline.llm.samples import held_out, sample_by_kind
+from staffline.llm.samples import held_out, sample_by_kind, with_shortest
 from staffline.llm.words import LETTERS, WordTable, ngram_buckets
 
 UNDETERMINED = "und"
@@ -234,11 +234,12 @@ def learn(docs: DataFrame) -> LanguageModel:
     """Fit a model on a bounded sample of the rows that have a ``lang`` and are not held out.
 
     The sample takes about ``SAMPLE_PER_LANGUAGE`` texts per language and leaves
-    out those of more than ``SAMPLE_CHARS`` characters.
+    out those of more than ``SAMPLE_CHARS`` characters, unless a language has
+    hardly any others.
     """
     known = docs.select("doc_id", "lang", "text").filter(~held_out(5, 0))
     rows = sample_by_kind(known, "lang", SAMPLE_PER_LANGUAGE).filter(F.length("text") <= SAMPLE_CHARS).collect()
-    rows.sort(key=lambda r: (r["lang"], r["text"]))
+    rows = sorted(with_shortest(rows, known, known, "lang"), key=lambda r: (r["lang"], r["text"]))
     return train([r["text"] for r in rows], [r["lang"] for r in rows])
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from staffline.llm.arrow_text import decoded, text_portions
 from staffline.llm.gru import GatedNetwork, word_features
-from staffline.llm.samples import held_out, sample_by_kind
+from staffline.llm.samples import held_out, sample_by_kind, with_shortest
 from staffline.llm.words import LETTERS, WordTable
 
 WINDOW, STRIDE = 40, 30
@@ -147,13 +147,15 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit a model on a bounded sample of the labelled rows that are not held out.
 
     The sample takes about ``SAMPLE_TOXIC`` and ``SAMPLE_CLEAN`` labels and leaves
-    out those of texts with more than ``SAMPLE_CHARS`` characters.
+    out those of texts with more than ``SAMPLE_CHARS`` characters, unless a
+    label has hardly any others.
     """
     known = labels.select("doc_id", "toxic").filter(~held_out(4, 2))
     chosen = sample_by_kind(known, "toxic", {1: SAMPLE_TOXIC, 0: SAMPLE_CLEAN})
     # The sample's size bounds the broadcast; texts stay where they are.
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").filter(F.length("text") <= SAMPLE_CHARS)
-    found = sorted((r["toxic"], r["text"]) for r in rows.limit(4 * (SAMPLE_TOXIC + SAMPLE_CLEAN)).collect())
+    sampled = rows.limit(4 * (SAMPLE_TOXIC + SAMPLE_CLEAN)).collect()
+    found = sorted((r["toxic"], r["text"]) for r in with_shortest(sampled, known, docs.select("doc_id", "text").join(known, "doc_id"), "toxic"))
     return train([text for _, text in found], [toxic for toxic, _ in found])
 
 

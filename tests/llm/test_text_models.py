@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staffline.llm import language_id, toxicity
+from staffline.llm.samples import with_shortest
 from tests.llm.rows import ODD, documents
 
 
@@ -141,3 +142,20 @@ def test_held_out_toxicity(spark, data_root):
     found = toxicity.document_toxicity(spark, folder).join(labels, "doc_id").filter("held_out")
     both, predicted, toxic = found.agg(F.sum(F.col("toxic") * F.col("predicted")), F.sum("predicted"), F.sum("toxic")).first()
     assert both >= 0.8 * predicted and both >= 0.8 * toxic
+
+
+def test_kinds_with_long_texts_only_are_still_learned(spark, sf01, monkeypatch):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").withColumn("text", F.when(F.col("lang") == "fr", F.repeat("text", 8)).otherwise(F.col("text")))
+    shortest = docs.filter("lang = 'fr'").agg(F.min(F.length("text"))).first()[0]
+    monkeypatch.setattr(language_id, "SAMPLE_CHARS", min(shortest - 1, 1500))
+    model = language_id.learn(docs)
+    french = docs.filter("lang = 'fr' AND crc32(string(doc_id)) % 5 = 0")
+    found = language_id.identify(french, model)
+    assert found.filter("lang_pred = 'fr'").count() >= 0.9 * french.count() > 10
+
+
+def test_shortest_texts_of_a_scarce_label(spark):
+    rows = [(i, "x" * (i + 1), int(i > 10)) for i in range(40)] + [(50, None, 1), (51, "y", None)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = with_shortest(texts.filter("toxic = 0").collect(), texts, texts, "toxic")
+    assert sorted(r["doc_id"] for r in found) == [*range(11), *range(11, 19)]
