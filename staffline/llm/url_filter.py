@@ -22,6 +22,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffline.sources.store import new_run_folder
+
 NGRAMS = (3, 4, 5)
 BUCKETS = 1 << 14
 
@@ -137,11 +139,18 @@ def labelled_urls(spark: SparkSession, allowed: Sequence[str] = ALLOWED_URLS, bl
 
 
 def train(labelled: DataFrame) -> LogisticRegressionModel:
-    """Fit the classifier to ``url, blocked`` (0 or 1)."""
+    """Fit the classifier to ``url, blocked`` (0 or 1), and store it in the shared folder.
+
+    The stored model lacks the training summary, which holds on to the session
+    and so cannot go to tasks once the session has observed a metric.
+    """
     urls = labelled.select(host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), F.col("blocked").cast("double").alias("label"))
     # A blocked URL weighs double, as there are fewer of them to learn from.
     rows = with_features(urls).select("features", "label", (F.col("label") + 1).alias("weight"))
-    return LogisticRegression(regParam=0.001, maxIter=30, standardization=False, weightCol="weight").fit(rows.coalesce(1))
+    fitted = LogisticRegression(regParam=0.001, maxIter=30, standardization=False, weightCol="weight").fit(rows.coalesce(1))
+    path = f"{new_run_folder(labelled.sparkSession, 'url_classifier')}/model"
+    fitted.save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def judge(pages: DataFrame, model: LogisticRegressionModel, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
