@@ -28,9 +28,6 @@ from staffline.plans.common import AS_OF, CENTRAL_APPROVER, NOW, midnight_utc, t
 from staffline.schema import LEAVE_REQUEST_STATUSES, SPECS
 from staffline.sources.store import Added, checkpointed, save
 
-# Most leave policies that may be paired with every employee; the policies
-# travel inside the plan, so the bound keeps that plan small.
-
 
 def approved(status: str = "status"):
     return same_text(status, F.lit("APPROVED"))
