@@ -30,6 +30,8 @@ UNDETERMINED = "und"
 NGRAMS = (1, 2, 3, 4)
 BUCKETS = 1 << 16
 SWITCH_PENALTY = 12.0
+# Longer texts are labelled in stretches of this many words at the same time.
+STRETCH_WORDS = 2048
 # A text fits its language if its mean n-gram is no farther than this part of the
 # way from the language's own n-grams to unseen ones; short texts get more room.
 MOST_STRANGE, SHORT_ROOM = 0.33, 5.0
@@ -121,37 +123,100 @@ def train(texts: list[str], languages: list[str]) -> LanguageModel:
     return LanguageModel(names, logs.astype(np.float32), share > 0.01, least_fit)
 
 
-def label_words(scores: np.ndarray, lengths: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
-    """The best language number of every word of several texts.
+def _advance(scores: np.ndarray, starts: np.ndarray, lengths: np.ndarray, best: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    """Follow several stretches of words from the state ``best`` (stretch x language) each begins in.
 
-    ``scores`` (word x language) holds the texts one after another, ``lengths``
-    their numbers of words. The texts advance together, one word a step, longest
-    first, so that a step only touches texts that still have words.
+    The stretches, longest first, advance together, one word a step, so that a
+    step only touches those that still have words. Returns where each language
+    of each word came from, stretch after stretch, and the final states.
     """
-    order = np.argsort(-lengths, kind="stable")
-    starts = (np.cumsum(lengths) - lengths)[order]
-    going = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), "left")
-    came = np.zeros(scores.shape, np.int8 if scores.shape[1] < 128 else np.int32)
-    best = np.zeros((len(lengths), scores.shape[1]), np.float32)
-    stay = np.arange(scores.shape[1])
-    for t, n in enumerate(going):
+    width = scores.shape[1]
+    came = np.zeros((lengths.sum(), width), np.int8 if width < 128 else np.int32)
+    own = np.cumsum(lengths) - lengths
+    taken = np.zeros(len(lengths))
+    stay = np.arange(width)
+    for t, n in enumerate(_going(lengths)):
         now = best[:n]
         top = now.argmax(axis=1)[:, None]
         switched = np.take_along_axis(now, top, 1) - penalty
-        at = starts[:n] + t
-        came[at] = np.where(now >= switched, stay, top)
-        now = np.maximum(now, switched) + scores[at]
-        best[:n] = now - now.max(axis=1, keepdims=True)
+        came[own[:n] + t] = np.where(now >= switched, stay, top)
+        now = np.maximum(now, switched) + scores[starts[:n] + t]
+        most = now.max(axis=1)
+        best[:n] = now - most[:, None]
+        taken[:n] += most
+    return came, best + taken[:, None]
+
+
+def _going(lengths: np.ndarray) -> np.ndarray:
+    """How many of the stretches, longest first, still have a word at each step."""
+    return np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), "left")
+
+
+def label_words(scores: np.ndarray, lengths: np.ndarray, penalty: float = SWITCH_PENALTY, most_words: int = STRETCH_WORDS) -> np.ndarray:
+    """The best language number of every word of several texts.
+
+    ``scores`` (word x language) holds the texts one after another, ``lengths``
+    their numbers of words. Texts of more than ``most_words`` words are cut into
+    stretches, which are followed at the same time, once from every language
+    that the stretch before may end in. The best way through all stretches of a
+    text is then picked from their ends, so cutting changes no result.
+    """
+    width = scores.shape[1]
+    pieces = np.maximum(-(-lengths // most_words), 1)
+    text = np.repeat(np.arange(len(lengths)), pieces)
+    nth = np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    begins = (np.cumsum(lengths) - lengths)[text] + nth * most_words
+    sizes = np.minimum(lengths[text] - nth * most_words, most_words)
+
+    # A whole text begins in any language at no cost, a stretch in one given language.
+    tries = np.where(pieces[text] > 1, width, 1)
+    first = np.cumsum(tries) - tries
+    piece = np.repeat(np.arange(len(text)), tries)
+    entry = np.arange(len(piece)) - first[piece]
+    fixed = (tries[piece] > 1)[:, None] & (entry[:, None] != np.arange(width))
+    order = np.argsort(-sizes[piece], kind="stable")
+    place = np.argsort(order)
+    runs = sizes[piece][order]
+    came, ends = _advance(scores, begins[piece][order], runs, np.where(fixed, -np.inf, 0.0)[order].astype(np.float32), penalty)
+
+    chosen, last = place[first], ends[place[first]].argmax(axis=1)
+    for start, count in zip((np.cumsum(pieces) - pieces)[pieces > 1], pieces[pieces > 1], strict=True):
+        chosen[start : start + count], last[start : start + count] = _through(
+            ends[place[first[start] : first[start] + count * tries[start]]].reshape(count, tries[start], width),
+            place[first[start] : first[start] + count * tries[start]].reshape(count, tries[start]),
+        )
+
     labels = np.zeros(len(scores), np.int64)
-    here = best.argmax(axis=1)
+    longest = np.argsort(-sizes, kind="stable")
+    own, at, here = (np.cumsum(runs) - runs)[chosen[longest]], begins[longest], last[longest]
+    going = _going(sizes[longest])
     for t in range(len(going) - 1, -1, -1):
         n = going[t]
-        at = starts[:n] + t
-        labels[at] = here[:n]
-        here[:n] = came[at, here[:n]]
+        labels[at[:n] + t] = here[:n]
+        here[:n] = came[own[:n] + t, here[:n]]
     return labels
 
 
+def _through(ends: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The run of each stretch on a text's best way, and the language it ends in.
+
+    ``ends`` (stretch x entry x exit) holds the value of every way through a
+    stretch, ``runs`` (stretch x entry) the number of the run it came from.
+    """
+    state, entries = np.zeros(ends.shape[2]), []
+    for ways in ends:
+        sums = state[: len(ways), None] + ways
+        entries.append(sums.argmax(axis=0))
+        state = sums.max(axis=0)
+        state -= state.max()
+    chosen, last = np.zeros(len(ends), np.int64), np.zeros(len(ends), np.int64)
+    language = state.argmax()
+    for i in range(len(ends) - 1, -1, -1):
+        last[i], language = language, entries[i][language]
+        chosen[i] = runs[i, language]
+    return chosen, last
+
+
 class Labeller:
     """Applies a model to texts; keeps the scores of words seen lately."""
 

@@ -44,6 +44,17 @@ def test_viterbi_equals_search_over_all_labellings():
         start += n
 
 
+@pytest.mark.parametrize("width", [1, 2, 5])
+def test_long_texts_are_labelled_as_if_whole(width):
+    rng = np.random.default_rng(width)
+    lengths = np.array([40, 0, 7, 301, 8, 1, 64])
+    scores = rng.normal(0, 3, (lengths.sum(), width)).astype(np.float32)
+    scores[rng.random(scores.shape) < 0.05] = -1e4
+    whole = language_id.label_words(scores, lengths, 4.0, most_words=1000)
+    for most_words in (1, 7, 8, 50):
+        assert (language_id.label_words(scores, lengths, 4.0, most_words) == whole).all()
+
+
 def test_odd_texts_have_a_language_or_none(spark, languages):
     found = {(r["doc_id"], r["lang_pred"], r["score"]) for r in language_id.identify(documents(spark, ODD), languages).collect()}
     assert {i for i, name, _ in found if name == "und"} == {1, 2, 3}
