@@ -1,4 +1,4 @@
-"""What came before each row of its group, however long the group is.
+"""What came before each row of its group, and runs of equal rows, however long the group is.
 
 A window over a whole group puts it into one task. Here a group is cut into
 blocks of consecutive sequence numbers, which hold a bounded number of rows
@@ -30,3 +30,32 @@ def with_previous(rows: DataFrame, keys: list[str], seq: str, columns: list[str]
     same_block = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys] + [F.col("_block") == F.col("_at")]
     found = blocked.withColumn("_before", F.lag(value).over(within)).join(earlier, same_block, "left")
     return found.select(*[F.col(c) for c in rows.columns], F.coalesce("_before", "_earlier").alias(name))
+
+
+def with_run_number(rows: DataFrame, keys: list[str], seq: str, columns: list[str], number: str, begins: str, block_bits: int = BLOCK_BITS) -> DataFrame:
+    """Add ``number``, counting from 1 a group's runs of rows equal in ``columns``, and ``begins``, true for the first row of a run.
+
+    ``seq`` orders a group and is unique within it. NULLs equal each other.
+    """
+    value = F.struct(*columns)
+    within = Window.partitionBy(*keys, "_block").orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
+    blocked = rows.withColumn("_block", F.shiftright(F.col(seq).cast("bigint"), block_bits))
+    before = F.lag(value).over(Window.partitionBy(*keys, "_block").orderBy(seq))
+    marked = blocked.withColumn("_before", before).withColumn("_changed", F.col("_before").isNotNull() & ~F.col("_before").eqNullSafe(value))
+    counted = marked.withColumn("_changes", F.count_if("_changed").over(within))
+
+    blocks = counted.groupBy(*keys, "_block").agg(
+        F.min_by(value, F.col(seq)).alias("_first"), F.max_by(value, F.col(seq)).alias("_last"), F.max("_changes").alias("_inside")
+    )
+    across = Window.partitionBy(*keys).orderBy("_block")
+    entered = blocks.withColumn("_entered", F.lag("_last").over(across)).withColumn("_opens", ~F.col("_entered").eqNullSafe(F.col("_first")))
+    ended = F.sum(F.col("_opens").cast("bigint") + F.col("_inside")).over(across.rowsBetween(Window.unboundedPreceding, 0))
+    # Groups that lie in one block, which most do, leave nothing to join.
+    later = entered.withColumn("_start", ended - F.col("_inside")).filter("_entered IS NOT NULL")
+    carried = later.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("_block").alias("_at"), "_start", "_opens")
+    same_block = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys] + [F.col("_block") == F.col("_at")]
+    return counted.join(carried, same_block, "left").select(
+        *[F.col(c) for c in rows.columns],
+        (F.coalesce("_start", F.lit(1)) + F.col("_changes")).cast("bigint").alias(number),
+        F.when(F.col("_before").isNull(), F.coalesce("_opens", F.lit(True))).otherwise(F.col("_changed")).alias(begins),
+    )

@@ -20,27 +20,6 @@ from staffline.operators.merge import attach
 from staffline.sources.store import checkpointed
 
 
-class _Rounds:
-    """Keeps one round's state: persisted, and checkpointed every few rounds."""
-
-    CHECKPOINT_EVERY = 4
-
-    def __init__(self) -> None:
-        self.n = 0
-        self.held: list[DataFrame] = []
-
-    def keep(self, df: DataFrame) -> DataFrame:
-        self.n += 1
-        kept = checkpointed(df) if self.n % self.CHECKPOINT_EVERY == 0 else df.persist()
-        self.held.append(kept)
-        return kept
-
-    def release(self) -> None:
-        for df in self.held:
-            df.unpersist()
-        self.held.clear()
-
-
 def _absorb(nodes: DataFrame) -> DataFrame:
     """Follow ``nxt`` pointers until an absorbing node (``nxt`` NULL) is reached.
 
@@ -52,7 +31,6 @@ def _absorb(nodes: DataFrame) -> DataFrame:
     at the first round that finishes no new node, since distances along a
     chain are contiguous.
     """
-    rounds = _Rounds()
     absorbing = nodes.filter(F.col("nxt").isNull()).select(F.col("id").alias("aid"))
     st = nodes.join(absorbing, nodes["nxt"] == absorbing["aid"], "left").select(
         "id",
@@ -60,7 +38,7 @@ def _absorb(nodes: DataFrame) -> DataFrame:
         F.when(F.col("nxt").isNull(), 0).otherwise(1).cast("bigint").alias("dist"),
         (F.col("nxt").isNull() | F.col("aid").isNotNull()).alias("fin"),
     )
-    st = rounds.keep(st)
+    st = checkpointed(st)
     counts = {r["fin"]: r["count"] for r in st.groupBy("fin").count().collect()}
     finished = counts.get(True, 0)
     while counts.get(False, 0):
@@ -77,14 +55,12 @@ def _absorb(nodes: DataFrame) -> DataFrame:
         # The union adds the partitions of both inputs; merge them back
         # without a shuffle so that rounds do not multiply tasks.
         merged = st.filter("fin").unionByName(stepped)
-        st = rounds.keep(merged.coalesce(max(1, st.rdd.getNumPartitions())))
+        st = checkpointed(merged.coalesce(max(1, st.rdd.getNumPartitions())))
         counts = {r["fin"]: r["count"] for r in st.groupBy("fin").count().collect()}
         if counts.get(True, 0) == finished:
             break
         finished = counts.get(True, 0)
-    out = checkpointed(st.select("id", F.when(F.col("fin"), F.col("jump")).alias("last"), "dist", "fin"))
-    rounds.release()
-    return out
+    return st.select("id", F.when(F.col("fin"), F.col("jump")).alias("last"), "dist", "fin")
 
 
 def _ring_nodes(ring_succ: DataFrame) -> DataFrame:

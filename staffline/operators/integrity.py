@@ -171,24 +171,21 @@ def check_load_keys(tables: Mapping[str, DataFrame], specs: tuple[TableSpec, ...
 
 
 def references(tables: Mapping[str, DataFrame], specs: tuple[TableSpec, ...] = HR_TABLES) -> DataFrame:
-    """All non-null references: ``table_name, column_name, parent, row_key, value``."""
+    """All non-null references: ``table_name, column_name, parent, row_key, value``; each table is scanned once."""
     frames = []
     for spec in specs:
-        for fk in spec.foreign_keys:
-            df = tables[spec.name]
-            frames.append(
-                df.filter(F.col(fk.column).isNotNull()).select(
-                    F.lit(spec.name).alias("table_name"),
-                    F.lit(fk.column).alias("column_name"),
-                    F.lit(fk.parent).alias("parent"),
-                    F.col("id").cast("bigint").alias("row_key"),
-                    F.col(fk.column).cast("bigint").alias("value"),
-                )
-            )
+        if not spec.foreign_keys:
+            continue
+        links = [
+            F.struct(F.lit(fk.column).alias("column_name"), F.lit(fk.parent).alias("parent"), F.col(fk.column).cast("bigint").alias("value"))
+            for fk in spec.foreign_keys
+        ]
+        rows = tables[spec.name].select(F.col("id").cast("bigint").alias("row_key"), F.explode(F.array(*links)).alias("_link"))
+        frames.append(rows.select(F.lit(spec.name).alias("table_name"), "_link.column_name", "_link.parent", "row_key", "_link.value"))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    return out
+    return out.filter(F.col("value").isNotNull())
 
 
 def parent_ids(tables: Mapping[str, DataFrame], parents: set[str]) -> DataFrame:

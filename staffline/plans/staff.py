@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffline.functions.text import email_key, folded, normalised_status, same_text, sorted_problems
+from staffline.operators.blocks import BLOCK_BITS, with_run_number
 from staffline.operators.merge import append_with_ids, insert_if_absent, lookup_by_name
 from staffline.operators.ordered import count_later_but_earlier
 from staffline.plans.common import AS_OF, NOW, tables
@@ -44,25 +45,26 @@ FROM staff_changes GROUP BY ALL
 STATE = ("department_name", "role_name", "manager_email", "status")
 
 
-def state_periods(feed: DataFrame) -> DataFrame:
+def state_periods(feed: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     """One row per period in which a person's department, role, manager and status stayed the same.
 
     Messages follow ``change_seq``; a state that returns later starts a new
-    period, and the last period of a person is open.
+    period, and the last period of a person is open. A person's messages are
+    numbered in blocks, so nobody's history has to fit into one task.
     """
     rows = feed.distinct().select(
         email_key("email").alias("email_key"), "change_seq", "changed_at", *[F.lower(F.trim(c)).alias(c) for c in STATE]
     )
-    person = Window.partitionBy("email_key").orderBy("change_seq")
-    state = F.struct(*STATE)
-    opens = ~F.lag(state).over(person).eqNullSafe(state)
-    numbered = rows.withColumn("opens", opens.cast("bigint")).withColumn("period", F.sum("opens").over(person))
-    first = F.min(F.struct("change_seq", "changed_at", *STATE)).alias("first")
-    periods = numbered.groupBy("email_key", "period").agg(first, F.count(F.lit(1)).alias("messages"))
-    following = F.lead("first.changed_at").over(Window.partitionBy("email_key").orderBy("period"))
-    return periods.select(
-        "email_key", "period", *[f"first.{c}" for c in STATE], F.col("first.changed_at").alias("valid_from"), following.alias("valid_to"), "messages"
+    numbered = with_run_number(rows, ["email_key"], "change_seq", list(STATE), "period", "begins", block_bits)
+    # The message that begins a period also ends the one before.
+    nothing = F.lit(None)
+    own = F.struct("period", F.struct("change_seq", "changed_at", *STATE).alias("message"), nothing.cast("timestamp").alias("ended"))
+    before = F.struct((F.col("period") - 1).alias("period"), nothing.alias("message"), F.col("changed_at").alias("ended"))
+    told = numbered.select("email_key", F.inline(F.when(F.col("begins") & (F.col("period") > 1), F.array(own, before)).otherwise(F.array(own))))
+    periods = told.groupBy("email_key", "period").agg(
+        F.min("message").alias("first"), F.max("ended").alias("valid_to"), F.count("message").alias("messages")
     )
+    return periods.select("email_key", "period", *[f"first.{c}" for c in STATE], F.col("first.changed_at").alias("valid_from"), "valid_to", "messages")
 
 
 def staff_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from staffline.operators.asof import state_at
-from staffline.operators.blocks import with_previous
+from staffline.operators.blocks import with_previous, with_run_number
 from staffline.plans.common import tables
 from staffline.plans.pay_history import latest_versions, pay_in_periods
+from staffline.plans.staff import state_periods
 from staffline.plans.status_moves import HISTORIES, MOVES, history_findings
 from staffline.sources.store import new_run_folder, write_table
 
@@ -27,6 +28,27 @@ def test_previous_row_across_blocks(spark):
     assert sorted((r["n"], r["before"] and tuple(r["before"])) for r in found.collect()) == expected
 
 
+def test_runs_across_blocks(spark):
+    pick = random.Random(5)
+    rows = [(pick.choice(["hot", "hot", "a", None]), n, pick.choice([1, 1, 1, 2, None])) for n in pick.sample(range(500), 300)]
+    found = with_run_number(spark.createDataFrame(rows, "k string, n long, v int"), ["k"], "n", ["v"], "run", "begins", block_bits=3)
+    last, runs, expected = {}, Counter(), []
+    for k, n, v in sorted(rows, key=lambda r: r[1]):
+        begins = k not in last or last[k] != v
+        runs[k] += begins
+        last[k] = v
+        expected.append((n, runs[k], begins))
+    assert sorted((r["n"], r["run"], r["begins"]) for r in found.collect()) == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_history_does_not_depend_on_blocks(spark, data_root, folder):
+    feed = tables(spark, f"{data_root}/{folder}", "staff_changes")["staff_changes"]
+    whole, cut = (Counter(map(tuple, state_periods(feed, bits).collect())) for bits in (40, 4))
+    assert whole == cut
+    assert whole
+
+
 def walk(table, history, current):
     """The problems of every row's log, one change after another."""
     moves = MOVES[table]
