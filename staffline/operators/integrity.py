@@ -10,6 +10,7 @@ task before it is counted.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -95,62 +96,52 @@ def check_type_bounds(tables: Mapping[str, DataFrame], specs: tuple[TableSpec, .
     return row_rule_findings(tables, specs, [length_flags])
 
 
-def _keyed_rows(df: DataFrame, table: str, key: tuple[str, ...]) -> tuple[bool, DataFrame]:
-    """Rows of one key as ``table_name, column_name, row_key, nkey[, tkey]``.
+def _keyed_rows(df: DataFrame, number: int, key: tuple[str, ...], parts: int) -> tuple[bool, DataFrame]:
+    """Rows of one key as ``key_number, row_key, part0, part1, ...[, text]``.
 
-    Numeric and date parts form ``nkey`` (an array of longs); a text part,
-    folded, forms ``tkey``. Rows with a NULL part are dropped: such keys never
+    Numeric and date parts are longs, filled up with zeros to ``parts`` columns; a
+    text part is folded. Rows with a NULL part are dropped: such keys never
     clash. Returns whether the key has a text part.
     """
     text = [k for k in key if isinstance(df.schema[k].dataType, T.StringType)]
     if len(text) > 1:
-        raise ValueError(f"{table}: at most one text column per key is supported, got {text}")
-    nums = []
-    for k in key:
-        dtype = df.schema[k].dataType
-        if isinstance(dtype, T.StringType):
-            continue
-        nums.append(F.unix_date(F.col(k)).cast("bigint") if isinstance(dtype, T.DateType) else F.col(k).cast("bigint"))
-    present = F.lit(True)
-    for k in key:
-        present = present & F.col(k).isNotNull()
+        raise ValueError(f"at most one text column per key is supported, got {text}")
+    values = [F.unix_date(k) if isinstance(df.schema[k].dataType, T.DateType) else F.col(k) for k in key if k not in text]
+    values += [F.lit(0)] * (parts - len(values))
     cols = [
-        F.lit(table).alias("table_name"),
-        F.lit(",".join(key)).alias("column_name"),
+        F.lit(number).alias("key_number"),
         F.col("id").cast("bigint").alias("row_key"),
-        F.array(*nums).alias("nkey") if nums else F.array().cast("array<bigint>").alias("nkey"),
+        *[v.cast("bigint").alias(f"part{i}") for i, v in enumerate(values)],
+        *[folded(k).alias("text") for k in text],
     ]
-    if text:
-        cols.append(folded(text[0]).alias("tkey"))
-    return bool(text), df.filter(present).select(*cols)
+    return bool(text), df.dropna(subset=list(key)).select(*cols)
 
 
 def repeated_key_rows(keys: list[tuple[str, tuple[str, ...], DataFrame]]) -> DataFrame:
     """Rows whose key is held by another row of the same table: ``table_name, column_name, row_key, group_size``.
 
     All numeric keys share one aggregation and one join back, and all text
-    keys another, however many tables and keys are checked. Counting uses
-    partial aggregation, so a key repeated by a large share of rows is
-    summed before the shuffle.
+    keys another, however many tables and keys are checked. Every row of every
+    table is sorted for that, so it carries the number of its key, not the names.
+    Counting uses partial aggregation, so a key repeated by a large share of
+    rows is summed before the shuffle.
     """
+    parts = max(len(key) for _, key, _ in keys)
     groups: dict[bool, list[DataFrame]] = {False: [], True: []}
-    for table, key, df in keys:
-        has_text, rows = _keyed_rows(df, table, key)
+    for number, (_, key, df) in enumerate(keys):
+        has_text, rows = _keyed_rows(df, number, key, parts)
         groups[has_text].append(rows)
     found = []
     for has_text, frames in groups.items():
         if not frames:
             continue
-        rows = frames[0]
-        for f in frames[1:]:
-            rows = rows.unionByName(f)
-        by = ["table_name", "column_name", "nkey"] + (["tkey"] if has_text else [])
+        rows = functools.reduce(DataFrame.unionByName, frames)
+        by = [c for c in rows.columns if c != "row_key"]
         sizes = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("group_size")).filter(F.col("group_size") > 1)
-        found.append(rows.join(sizes, by, "inner").select("table_name", "column_name", "row_key", "group_size"))
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out
+        found.append(rows.join(sizes, by, "inner").select("key_number", "row_key", "group_size"))
+    names = F.array(*[F.struct(F.lit(table).alias("table_name"), F.lit(",".join(key)).alias("column_name")) for table, key, _ in keys])
+    named = functools.reduce(DataFrame.unionByName, found).withColumn("_key", F.get(names, F.col("key_number")))
+    return named.select("_key.table_name", "_key.column_name", "row_key", "group_size")
 
 
 def check_unique_keys(tables: Mapping[str, DataFrame], specs: tuple[TableSpec, ...] = HR_TABLES) -> DataFrame:
