@@ -19,6 +19,9 @@ from pyspark.sql import types as T
 
 from staffline.sources.store import checkpointed, shared_root
 
+# Rows that one task sorts, whatever the size of the table.
+SORTED_ROWS = 1 << 20
+
 
 def _group_ids(pdf: pd.DataFrame, group_cols: list[str]):
     """1-based ids of the runs of equal group keys in a sorted batch; NULLs equal NULLs."""
@@ -35,11 +38,12 @@ def _key_at(pdf: pd.DataFrame, group_cols: list[str], i: int) -> tuple:
     return tuple(None if pd.isna(v) else v for v in pdf[group_cols].iloc[i].tolist())
 
 
-def running_count(df: DataFrame, group_cols: list[str], sort_cols: list[str], flag_col: str, out_col: str) -> DataFrame:
+def running_count(df: DataFrame, group_cols: list[str], sort_cols: list[str], flag_col: str, out_col: str, partitions: int | None = None) -> DataFrame:
     """Add ``out_col``: rows with ``flag_col`` = 1 that come before each row in its group.
 
     Rows are ordered by ``sort_cols`` inside a group; ``sort_cols`` must make
-    the order total. One Arrow pass over the globally sorted rows yields each
+    the order total. They are sorted in
+    ``partitions`` tasks, by default as many as other shuffles have. One Arrow pass over the globally sorted rows yields each
     row's count within its partition and, per partition, the flag totals of
     its first and last group, the only groups that can cross its borders.
     That output is checkpointed, so the counts and the totals come from the
@@ -47,7 +51,8 @@ def running_count(df: DataFrame, group_cols: list[str], sort_cols: list[str], fl
     """
     spark = df.sparkSession
     shared_root(spark)
-    ordered = df.orderBy(*group_cols, *sort_cols)
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(partitions, *group_cols, *sort_cols).sortWithinPartitions(*group_cols, *sort_cols)
     in_schema = ordered.schema
     names = [f.name for f in in_schema.fields]
     out_schema = T.StructType(
@@ -140,7 +145,7 @@ def count_later_but_earlier(
     level. Rows grow by the bit length of the ``seq_col`` range, about
     ``log2(n)``. ``seq_col`` must be unique within a key.
     """
-    bounds = points.agg(F.min(seq_col).alias("lo"), F.max(seq_col).alias("hi")).first()
+    bounds = points.agg(F.min(seq_col).alias("lo"), F.max(seq_col).alias("hi"), F.count(F.lit(1)).alias("rows")).first()
     if bounds["lo"] is None:
         return points.select(*key_cols, seq_col, time_col, F.lit(0).cast("bigint").alias(out_col)).limit(0)
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
@@ -161,7 +166,8 @@ def count_later_but_earlier(
         F.expr("shiftright(_rel, _level) & 1").cast("int").alias("_flag"),
     )
     # At equal times a query sorts before data, so only strictly earlier data counts.
-    counted = running_count(expanded, [*key_cols, "_level", "_block"], ["_time", "_flag", "_seq"], "_flag", "_before")
+    partitions = max(points.sparkSession.sparkContext.defaultParallelism, bounds["rows"] * levels // SORTED_ROWS + 1)
+    counted = running_count(expanded, [*key_cols, "_level", "_block"], ["_time", "_flag", "_seq"], "_flag", "_before", partitions)
     per_point = counted.groupBy(*key_cols, "_seq", "_time").agg(
         F.sum(F.when(F.col("_flag") == 0, F.col("_before")).otherwise(F.lit(0))).cast("bigint").alias(out_col)
     )

@@ -3,6 +3,7 @@ import random
 
 import pytest
 
+from staffline.operators import ordered
 from staffline.operators.ordered import count_later_but_earlier, running_count
 
 
@@ -55,3 +56,19 @@ def test_count_later_but_earlier_hot_key_and_ties(small_batches):
     got = {(r["k"], r["seq"]): r["n"] for r in count_later_but_earlier(df, ["k"], "seq", "recv", "n").collect()}
     want = {(k, s): sum(1 for k2, s2, r2 in pts if k2 == k and s2 > s and r2 < r) for k, s, r in pts}
     assert got == want
+
+
+def test_more_rows_are_sorted_by_more_tasks(spark, monkeypatch):
+    partitions = []
+
+    def counted(*args):
+        partitions.append(args[-1])
+        return running_count(*args)
+
+    monkeypatch.setattr(ordered, "running_count", counted)
+    monkeypatch.setattr(ordered, "SORTED_ROWS", 16)
+    rows = [(i % 2, i, (i * 7) % 64) for i in range(64)]
+    df = spark.createDataFrame(rows, "k int, seq bigint, recv bigint")
+    got = {r["seq"]: r["n"] for r in count_later_but_earlier(df, ["k"], "seq", "recv", "n").collect()}
+    assert got == {seq: sum(k == k2 and seq2 > seq and recv2 < recv for k2, seq2, recv2 in rows) for k, seq, recv in rows}
+    assert partitions == [64 * 6 // 16 + 1]
