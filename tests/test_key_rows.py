@@ -15,3 +15,7 @@ def shuffled_names(spark, check):
 
 def test_unique_keys_are_shuffled_without_names(spark):
     assert shuffled_names(spark, check_unique_keys) == []
+
+
+def test_load_keys_are_shuffled_without_names(spark):
+    assert shuffled_names(spark, check_load_keys) == []
