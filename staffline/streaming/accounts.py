@@ -6,12 +6,8 @@ when the employee follows in time or given up when the wait is over.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from staffline.schema import EMPLOYEES, USER_ACCOUNTS
 from staffline.sources.store import new_run_folder, write_table
@@ -23,67 +19,6 @@ LONGEST_WAIT_HOURS = 12
 SHARES = 2
 # Rows may come in any order within this time. Nothing is given up for good before it has passed.
 ANY_ORDER = "36500 days"
-OUTCOMES = "id bigint, employee_id bigint, outcome string, linked_at bigint, settled boolean"
-MILLISECOND = 1000
-
-
-class AccountLinks(StatefulProcessor):
-    """Keeps an employee's arrival and the accounts that still wait for it, in microseconds."""
-
-    def __init__(self, longest_wait: int) -> None:
-        self.longest_wait = longest_wait
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.employee = handle.getValueState("employee", "arrived bigint")
-        self.waiting = handle.getMapState("waiting", "id bigint", "arrived bigint")
-
-    def outcome(self, employee_id: int, account: int, arrived: int, employee: int | None) -> tuple:
-        if employee is None:
-            return account, employee_id, "waiting", None, False
-        if employee <= arrived:
-            return account, employee_id, "at_once", arrived, True
-        if employee <= arrived + self.longest_wait:
-            return account, employee_id, "waited", employee, True
-        return account, employee_id, "timed_out", None, True
-
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
-        accounts: dict[int, int] = {}
-        known = self.employee.get() if self.employee.exists() else None
-        employee = known[0] if known else None
-        for part in rows:
-            is_employee = part["account_id"].isna()
-            if is_employee.any():
-                first = int(part.loc[is_employee, "micros"].min())
-                employee = first if employee is None else min(employee, first)
-            new = part[~is_employee]
-            accounts.update(zip(new["account_id"].astype("int64").tolist(), new["micros"].tolist(), strict=True))
-        if employee is None:
-            for account, arrived in accounts.items():
-                self.waiting.updateValue((account,), (arrived,))
-                self.handle.registerTimer((arrived + self.longest_wait) // MILLISECOND + 1)
-        elif not known:
-            self.employee.update((employee,))
-            if self.waiting.exists():
-                accounts = {account: arrived for (account,), (arrived,) in self.waiting.iterator()} | accounts
-                self.waiting.clear()
-        yield self.frame([self.outcome(key[0], account, arrived, employee) for account, arrived in accounts.items()])
-
-    def handleExpiredTimer(self, key: tuple, timerValues: object, expiredTimerInfo: object) -> Iterator[pd.DataFrame]:
-        """Give up the accounts whose wait ended by now."""
-        last = expiredTimerInfo.getExpiryTimeInMs() * MILLISECOND - self.longest_wait
-        over = [account for (account,), (arrived,) in self.waiting.iterator() if arrived <= last] if self.waiting.exists() else []
-        for account in over:
-            self.waiting.removeKey((account,))
-        yield self.frame([(account, key[0], "timed_out", None, True) for account in over])
-
-    @staticmethod
-    def frame(rows: list[tuple]) -> pd.DataFrame:
-        found = pd.DataFrame(rows, columns=["id", "employee_id", "outcome", "linked_at", "settled"])
-        return found.astype({"id": "int64", "employee_id": "int64", "linked_at": "Int64", "settled": "bool"})
-
-    def close(self) -> None:
-        pass
 
 
 def link_accounts(spark: SparkSession, accounts_path: str, employees_path: str, run_folder: str, disorder: str = ANY_ORDER) -> DataFrame:
@@ -93,24 +28,36 @@ def link_accounts(spark: SparkSession, accounts_path: str, employees_path: str,
     ``LONGEST_WAIT_HOURS``, or has ``timed_out``; ``waiting`` accounts are
     still held. Rows that come more than ``disorder`` after newer ones of
     either table are lost, and a wait ends for good only after that time.
+
+    The outer join of the two streams keeps the accounts without an employee
+    until one comes in time, and gives them up when the wait is over. It keeps
+    every employee, as accounts may follow at any time.
     """
-    wait = LONGEST_WAIT_HOURS * 3600 * 1_000_000
-    micros = F.unix_micros("created_at").alias("micros")
     accounts = (
         table_stream(spark, accounts_path, USER_ACCOUNTS)
         .withWatermark("created_at", disorder)
         .filter("employee_id IS NOT NULL")
-        .select("employee_id", F.pmod(F.xxhash64("id"), F.lit(SHARES)).cast("int").alias("share"), F.col("id").alias("account_id"), micros, "created_at")
+        .select("id", "employee_id", F.pmod(F.xxhash64("id"), F.lit(SHARES)).cast("int").alias("share"), F.col("created_at").alias("came"))
     )
     employees = (
         table_stream(spark, employees_path, EMPLOYEES)
         .withWatermark("created_at", disorder)
-        .select(F.col("id").alias("employee_id"), F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"), F.lit(None).cast("bigint").alias("account_id"), micros, "created_at")
+        .select(F.col("id").alias("_employee"), F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("_share"), F.col("created_at").alias("arrived"))
+    )
+    in_time = F.expr(f"employee_id = _employee AND share = _share AND arrived <= came + INTERVAL {LONGEST_WAIT_HOURS} HOURS")
+    judged = accounts.join(employees, in_time, "left").select("id", "employee_id", "came", "arrived", F.lit(True).alias("settled"))
+    held = accounts.select("id", "employee_id", "came", F.lit(None).cast("timestamp").alias("arrived"), F.lit(False).alias("settled"))
+    # A settled outcome counts, whichever batch it came in; of several arrivals of an employee the first.
+    newest = F.struct("settled", -F.unix_micros("arrived"))
+    state = run_to_state(held.unionByName(judged), ["id"], run_folder, newest, mode="append")
+    outcome = (
+        F.when(~F.col("settled"), "waiting")
+        .when(F.col("arrived").isNull(), "timed_out")
+        .when(F.col("arrived") <= F.col("came"), "at_once")
+        .otherwise("waited")
     )
-    outcomes = accounts.unionByName(employees).groupBy("employee_id", "share").transformWithStateInPandas(AccountLinks(wait), OUTCOMES, "Update", "EventTime")
-    # An account may be held and given up in the same batch: the settled outcome counts.
-    state = run_to_state(outcomes, ["id"], run_folder, newest=F.struct("batch_id", "settled"))
-    return state.select("id", "employee_id", "outcome", F.timestamp_micros("linked_at").alias("linked_at"))
+    linked_at = F.when(F.col("arrived").isNotNull(), F.greatest("arrived", "came"))
+    return state.select("id", "employee_id", outcome.alias("outcome"), linked_at.alias("linked_at"))
 
 
 def link_waiting_accounts_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 
 from staffline.schema import SPECS
 from staffline.sources.tables import load_tables
+from staffline.streaming import accounts
 from staffline.streaming.accounts import LINK_WAITING_ACCOUNTS_SQL, link_accounts, link_waiting_accounts_stream
 from staffline.streaming.feeds import ingest_feed, newest_person_state, status_counts, stream_status_counts
 from tests.oracle import assert_same, duck
@@ -101,6 +102,13 @@ def test_accounts_wait_for_their_employee_across_restarts(spark):
     assert arrive([(7, 60, 41)], [(61, 41)]) == {1: "waited", 2: "waited", 3: "timed_out", 5: "at_once", 6: "at_once", 7: "at_once"}
 
 
+def test_no_employee_needs_a_python_call(spark, sf01, monkeypatch):
+    monkeypatch.setattr(accounts, "run_to_state", lambda updates, *_, **__: updates)
+    linked = link_accounts(spark, f"{sf01}/user_accounts.parquet", f"{sf01}/employees.parquet", "unused")
+    plan = linked._jdf.queryExecution().analyzed().toString()
+    assert linked.isStreaming and "Join LeftOuter" in plan and "InPySpark" not in plan
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_linked_accounts_match_sql(spark, data_root, folder):
     folder = os.path.join(data_root, folder)
