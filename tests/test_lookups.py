@@ -1,7 +1,9 @@
 """Lookups by reference: the same rows whichever way the looked-up table travels."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from staffline.operators.dealing import dealt
 from staffline.operators.merge import attach
 from staffline.plans.leave import quarantine_flags
 from staffline.schema import SPECS
@@ -21,6 +23,20 @@ def test_copies_of_looked_up_rows_are_never_sent_whole(spark, sent_whole):
     assert ("BroadcastHashJoin" in plan(found), "explode" in plan(found)) == (whole, not whole)
 
 
+def test_rows_are_not_sorted_to_look_something_up(spark):
+    """A task would hold its share of the rows for that, which grows with the table."""
+    rows = spark.range(40).withColumn("boss", F.col("id") % 4)
+    found = attach(rows, "boss", spark.range(3).select(F.col("id").alias("key")), sent_whole=0)
+    assert "ShuffledHashJoin" in plan(found) and "Sort" not in plan(found)
+
+
+def test_many_looked_up_rows_are_dealt_over_more_tasks(spark):
+    own = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = spark.range(1000)
+    assert dealt(rows, ["id"], 1000, task_rows=20).rdd.getNumPartitions() == 50
+    assert dealt(rows, ["id"], 1000, task_rows=1000 // own + 1) is rows
+
+
 def test_requests_are_judged_where_they_are(spark):
     """Without a shuffle of the requests, or copies of the employees, for each of the references."""
     t = {name: spark.createDataFrame([], SPECS[name].struct) for name in ("leave_requests", "employees", "leave_types")}
