@@ -3,9 +3,9 @@
 Each check returns findings ``(table_name, rule, column_name, row_key)`` as a
 DataFrame, computed over whole tables with one scan per table where the rule
 allows it. Keys compare text the way the source database does: ignoring
-case and accents, with white space significant. Grouping uses partial
-aggregation, so a key shared by a large share of rows does not land in one
-task before it is counted.
+case and accents, with white space significant. Rows pass by the counts of
+their keys unsorted, so a key shared by a large share of rows costs its task
+no memory.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staffline.functions.text import folded, text_in
+from staffline.operators.dealing import TASK_ROWS, dealt
 from staffline.schema import HR_TABLES, TableSpec
 
 FINDING_COLUMNS = ["table_name", "rule", "column_name", "row_key"]
@@ -117,14 +118,14 @@ def _keyed_rows(df: DataFrame, number: int, key: tuple[str, ...], parts: int) ->
     return bool(text), df.dropna(subset=list(key)).select(*cols)
 
 
-def repeated_key_rows(keys: list[tuple[str, tuple[str, ...], DataFrame]]) -> DataFrame:
+def repeated_key_rows(keys: list[tuple[str, tuple[str, ...], DataFrame]], task_rows: int = TASK_ROWS) -> DataFrame:
     """Rows whose key is held by another row of the same table: ``table_name, column_name, row_key, group_size``.
 
     All numeric keys share one aggregation and one join back, and all text
     keys another, however many tables and keys are checked. Every row of every
-    table is sorted for that, so it carries the number of its key, not the names.
-    Counting uses partial aggregation, so a key repeated by a large share of
-    rows is summed before the shuffle.
+    table is shuffled for that, so it carries the number of its key, not the names.
+    A task counts the keys of up to ``task_rows`` rows and keeps the repeated ones;
+    the rows pass by them unsorted.
     """
     parts = max(len(key) for _, key, _ in keys)
     groups: dict[bool, list[DataFrame]] = {False: [], True: []}
@@ -137,8 +138,9 @@ def repeated_key_rows(keys: list[tuple[str, tuple[str, ...], DataFrame]]) -> Dat
             continue
         rows = functools.reduce(DataFrame.unionByName, frames)
         by = [c for c in rows.columns if c != "row_key"]
+        rows = dealt(rows, by, rows.count(), task_rows)
         sizes = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("group_size")).filter(F.col("group_size") > 1)
-        found.append(rows.join(sizes, by, "inner").select("key_number", "row_key", "group_size"))
+        found.append(rows.join(sizes.hint("shuffle_hash"), by, "inner").select("key_number", "row_key", "group_size"))
     names = F.array(*[F.struct(F.lit(table).alias("table_name"), F.lit(",".join(key)).alias("column_name")) for table, key, _ in keys])
     named = functools.reduce(DataFrame.unionByName, found).withColumn("_key", F.get(names, F.col("key_number")))
     return named.select("_key.table_name", "_key.column_name", "row_key", "group_size")
