@@ -61,6 +61,43 @@ def test_recall_over_few_and_many_lists(spark, data_root, monkeypatch, list_rows
     assert hits >= 0.9 * total, hits / total
 
 
+def walked(graph, point, wanted):
+    """The nearest centroids that a walk finds for a single point, one after another."""
+    lists = len(graph.centroids)
+    width = min(max(nearest.BEAM, wanted), lists)
+    far = {}
+
+    def measure(found):
+        far.update({i: float(((graph.centroids[i] - point) ** 2).sum()) for i in found if i not in far})
+        return sorted(far, key=far.get)[:width]
+
+    followed, best = set(), measure(np.linspace(0, lists - 1, min(nearest.BEAM, lists)).astype(int).tolist())
+    while ahead := [i for i in best if i not in followed][: max(1, width // nearest.BEAM)]:
+        followed |= set(ahead)
+        best = measure(graph.links[ahead].reshape(-1).tolist())
+    return best[:wanted]
+
+
+@pytest.mark.parametrize("wanted", [4, 150])
+def test_points_walk_together_as_alone_and_measure_each_centroid_once(monkeypatch, wanted):
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(3_000, 12))
+    graph = nearest.fit(vectors, float(np.linalg.norm(vectors, axis=1).max()), 600, 60_000, 20)
+    points = graph.lifted(vectors[:40])
+    measured = []
+    products = graph.products
+
+    def counted(points, row, at):
+        measured.extend(zip(row.tolist(), at.tolist(), strict=True))
+        return products(points, row, at)
+
+    monkeypatch.setattr(graph, "products", counted)
+    lists, far = graph.search(points, wanted)
+    assert lists.tolist() == [walked(graph, point, wanted) for point in points]
+    assert np.allclose(far, ((graph.centroids[lists] - points[:, None]) ** 2).sum(axis=2))
+    assert len(measured) == len(set(measured)) < 40 * 600
+
+
 def test_a_larger_table_reads_a_smaller_share():
     """Vectors in groups: few lists hold a query's neighbours, and ever fewer of all lists as the table grows."""
     rng = np.random.default_rng(6)
