payroll_by_department_at_period_end: find each slip's department in one pass by employee

Symptom: The report shuffled several times what it read.
Evidence: The plan read payslips twice, sent them by email to look up the department of each day, joined the answers back, and shuffled them once more to count people.
Fix: Feed messages go to their employees instead, and the sums of each pay day travel with the lookup, so payslips are read once and shuffled twice by employee. Only people with several pay days in a month are told apart when counting.
Effect: at 1 GB of input CPU 599 -> 495 s, shuffle 2.53 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.15 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 470 -> 235 MB; at 6 GB of input CPU 2562 -> 1199 s, shuffle 17.33 -> 4.77 GB, spill 0.31 -> 0.00 GB, read 1.16 -> 0.92 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 1292 -> 503 MB; with hot keys, at 1 GB of input CPU 752 -> 345 s, shuffle 2.13 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.15 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 470 -> 210 MB.

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def state_at(asked: DataFrame, changes: DataFrame, keys: list[str], day: str, state: Column, name: str) -> DataFrame:
+def state_at(asked: DataFrame, changes: DataFrame, keys: list[str], day: str, state: Column, name: str, totals: Sequence[Column] = ()) -> DataFrame:
     """For every distinct ``keys, day`` of ``asked``, the greatest ``state`` of the same keys up to that day.
 
     ``changes`` has the ``keys``, the ``day`` of each change and the columns of
     ``state``, a struct that begins with what orders the changes. Changes are
     reduced to one for each key and day before they meet the questions, which
     are distinct days as well. However many changes one key has, its part of
-    the join is thus no longer than its days.
+    the join is thus no longer than its days. ``totals`` are aggregates of the
+    rows of ``asked`` with the same keys and day; they come with the answer, so
+    that ``asked`` need not be joined to it.
     """
     daily = changes.groupBy(*keys, day).agg(F.max(state).alias(name), F.lit(False).alias("_asked"))
-    empty = F.lit(None).cast(daily.schema[name].dataType).alias(name)
-    questions = asked.select(*keys, day).distinct().select("*", empty, F.lit(True).alias("_asked"))
+    questions = asked.groupBy(*keys, day).agg(F.lit(True).alias("_asked"), *totals)
     until_now = Window.partitionBy(*keys).orderBy(day, "_asked").rowsBetween(Window.unboundedPreceding, 0)
-    return daily.unionByName(questions).withColumn(name, F.max(name).over(until_now)).filter("_asked").drop("_asked")
+    return daily.unionByName(questions, allowMissingColumns=True).withColumn(name, F.max(name).over(until_now)).filter("_asked").drop("_asked")

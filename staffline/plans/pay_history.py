@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffline.functions.dates import month_start, utc_date
@@ -22,21 +22,25 @@ def department_cost_at_period_end(payslips: DataFrame, employees: DataFrame, fee
     NULL where no message had come by then, where it named none, and for
     unknown employees.
     """
-    slips = payslips.groupBy("employee_id", F.col("period_end").alias("day")).agg(
-        F.count(F.lit(1)).alias("slips"), F.sum("gross_amount").alias("gross"), F.sum("net_amount").alias("net")
-    )
-    people = employees.groupBy(F.col("id").alias("employee_id")).agg(F.min(email_key("email")).alias("person"))
-    owned = slips.join(people, "employee_id", "left")
-    changes = feed.select(
-        email_key("email").alias("person"), utc_date("changed_at").alias("day"), "change_seq", F.lower(F.trim("department_name")).alias("department")
+    people = employees.filter("id IS NOT NULL").groupBy(F.col("id").alias("employee_id")).agg(F.min(email_key("email")).alias("person"))
+    # The newest message of each person and day, so that those who share an email multiply days, not messages.
+    changes = (
+        feed.groupBy(email_key("email").alias("person"), utc_date("changed_at").alias("day"))
+        .agg(F.max(F.struct("change_seq", F.lower(F.trim("department_name")).alias("department"))).alias("newest"))
+        .join(people, "person")
     )
-    held = state_at(owned.filter("person IS NOT NULL"), changes, ["person"], "day", F.struct("change_seq", "department"), "state")
+    totals = [F.count(F.lit(1)).alias("slips"), F.sum("gross_amount").alias("gross"), F.sum("net_amount").alias("net")]
+    slips = payslips.withColumnRenamed("period_end", "day")
+    held = state_at(slips, changes, ["employee_id"], "day", F.col("newest"), "state", totals).withColumn("month", month_start("day"))
+    # Only people with several pay days in a month can count twice; the others need no memory for their ids.
+    days = Window.partitionBy("employee_id").orderBy("day")
+    again = F.lag("month").over(days).eqNullSafe(F.col("month")) | F.lead("month").over(days).eqNullSafe(F.col("month"))
     return (
-        owned.join(held, ["person", "day"], "left")
-        .groupBy(month_start("day").alias("month"), F.col("state.department").alias("department"))
+        held.withColumn("again", again)
+        .groupBy("month", F.when(F.col("day").isNotNull(), F.col("state.department")).alias("department"))
         .agg(
             F.sum("slips").alias("slips"),
-            F.countDistinct("employee_id").alias("people"),
+            (F.count_if(F.col("employee_id").isNotNull() & ~F.col("again")) + F.countDistinct(F.when(F.col("again"), F.col("employee_id")))).alias("people"),
             F.sum("gross").cast("decimal(22,2)").alias("gross"),
             F.sum("net").cast("decimal(22,2)").alias("net"),
         )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from staffline.operators.asof import state_at
 from staffline.operators.blocks import with_previous, with_run_number
 from staffline.plans.common import tables
-from staffline.plans.pay_history import latest_versions, pay_in_periods
+from staffline.plans.pay_history import department_cost_at_period_end, latest_versions, pay_in_periods, payroll_by_department_at_period_end
 from staffline.plans.staff import state_periods
 from staffline.plans.status_moves import HISTORIES, MOVES, history_findings
 from staffline.sources.store import new_run_folder, write_table
@@ -109,6 +109,44 @@ def test_state_at_a_day(spark):
     assert len(found) == len(expected)
 
 
+def test_totals_come_with_the_state(spark):
+    day = dt.date(2024, 1, 1)
+    asked = spark.createDataFrame([("a", day, 1), ("a", day, 2), ("b", day, 5), (None, day, 7)], "k string, day date, v int")
+    changes = spark.createDataFrame([("a", day - dt.timedelta(3), 1)], "k string, day date, n int")
+    found = state_at(asked, changes, ["k"], "day", F.struct("n"), "held", [F.sum("v").alias("total")]).collect()
+    assert {(r["k"], r["held"] and r["held"]["n"], r["total"]) for r in found} == {("a", 1, 3), ("b", None, 5), (None, None, 7)}
+
+
+def test_pay_by_department_of_the_time_with_odd_rows(spark):
+    pick = random.Random(7)
+    day = dt.date(2024, 1, 1)
+    # Two employees share an email, one is listed twice, one has no id and one no messages.
+    employees = [(1, " A@x.org"), (2, "a@x.org "), (3, "b@x.org"), (3, "b@x.org"), (None, "a@x.org"), (4, "nobody@x.org")]
+    feed = [(n, pick.choice(["a@x.org", "A@X.org ", "b@x.org", None]), pick.choice([" Sales", "sales", "Labs", None]), dt.datetime(2024, 1, 1) + dt.timedelta(hours=pick.randrange(2000))) for n in range(60)]
+    slips = [(pick.choice([1, 2, 3, 3, 3, 4, 9, None]), pick.choice([day + dt.timedelta(pick.randrange(-5, 90)), None]), pick.randrange(1000), pick.randrange(900)) for _ in range(300)]
+    emails = {i: e.strip().lower() for i, e in employees if i is not None}
+    expected = {}
+    for who, end, gross, net in slips:
+        known = [(n, d and d.strip().lower()) for n, e, d, at in feed if end and e and e.strip().lower() == emails.get(who) and at.date() <= end]
+        total = expected.setdefault((end and end.replace(day=1), max(known, key=lambda m: m[0])[1] if known else None), [0, set(), 0, 0])
+        total[0] += 1
+        total[1] |= {who} - {None}
+        total[2] += gross
+        total[3] += net
+    found = department_cost_at_period_end(
+        spark.createDataFrame(slips, "employee_id long, period_end date, gross_amount int, net_amount int").selectExpr("employee_id", "period_end", "cast(gross_amount AS decimal(12,2)) AS gross_amount", "cast(net_amount AS decimal(12,2)) AS net_amount"),
+        spark.createDataFrame(employees, "id long, email string"),
+        spark.createDataFrame(feed, "change_seq long, email string, department_name string, changed_at timestamp"),
+    ).collect()
+    assert {(r["month"], r["department"]): [r["slips"], r["people"], r["gross"], r["net"]] for r in found} == {k: [n, len(who), g, net] for k, (n, who, g, net) in expected.items()}
+    assert len(found) == len(expected)
+
+
+def test_payslips_are_read_once(spark, sf01):
+    plan = payroll_by_department_at_period_end(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("/payslips.parquet") == 1
+
+
 def test_only_asked_months_are_read(spark, sf01):
     slips = write_table(latest_versions(tables(spark, sf01, "payslips")["payslips"]), new_run_folder(spark, "test"), "by_month", ["month"])
     periods = spark.sql("SELECT date'2022-01-01' + make_ym_interval(0, CAST(id AS INT)) AS month, concat('Q', 1 + id div 3) AS period FROM range(12)")
