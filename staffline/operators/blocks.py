late_staff_changes: count only messages that arrived in disorder

Symptom: The query shuffled several times what it read, and more with every doubling of the feed.
Evidence: To count newer messages that arrived earlier, each message was copied once for each bit of the sequence range: 2,975,076 rows were sorted for 165,282 messages, though few had overtaken another.
Fix: Windows over blocks of each person's messages first find those that overtook another or were overtaken. Only these are copied and counted.
Effect: at 1 GB of input CPU 720 -> 271 s, shuffle 0.95 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 168 -> 109 MB; at 6 GB of input CPU 3383 -> 455 s, shuffle 6.44 -> 1.40 GB, spill 5.14 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 36 -> 9 s, peak JVM execution memory of a task 1996 -> 302 MB; with hot keys, at 1 GB of input CPU 606 -> 278 s, shuffle 0.95 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 168 -> 109 MB.

@@ -59,3 +59,28 @@ def with_run_number(rows: DataFrame, keys: list[str], seq: str, columns: list[st
         (F.coalesce("_start", F.lit(1)) + F.col("_changes")).cast("bigint").alias(number),
         F.when(F.col("_before").isNull(), F.coalesce("_opens", F.lit(True))).otherwise(F.col("_changed")).alias(begins),
     )
+
+
+def in_disorder(rows: DataFrame, keys: list[str], seq: str, time: str, block_bits: int = BLOCK_BITS) -> DataFrame:
+    """The ``rows`` for which another one of the group has a larger ``seq`` and an earlier ``time``, or a smaller and a later one.
+
+    ``seq`` is unique within a group. NULL keys equal each other, and a NULL
+    ``time`` comes before all others.
+    """
+    # As a struct, keys that are NULL equal each other in joins, too, and rows stay where the windows need them.
+    others = [c for c in rows.columns if c not in keys]
+    at = F.coalesce(F.unix_micros(time), F.lit(-(1 << 63))).alias("_time")
+    blocked = rows.select(F.struct(*keys).alias("_group"), F.shiftright(F.col(seq).cast("bigint"), block_bits).alias("_block"), at, *others)
+    spans = blocked.groupBy("_group", "_block").agg(F.min("_time").alias("_first"), F.max("_time").alias("_last"))
+    across = Window.partitionBy("_group")
+    earlier = F.max("_last").over(across.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))
+    later = F.min("_first").over(across.orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1))
+    # Blocks whose times do not reach into those of others, which are most, leave nothing to join.
+    mixed = spans.withColumn("_earlier", earlier).withColumn("_later", later).filter("_earlier > _first OR _later < _last")
+
+    within = Window.partitionBy("_group", "_block")
+    before = F.max("_time").over(within.orderBy(seq).rowsBetween(Window.unboundedPreceding, 0))
+    after = F.min("_time").over(within.orderBy(F.desc(seq)).rowsBetween(Window.unboundedPreceding, 0))
+    found = blocked.withColumn("_before", before).withColumn("_after", after).join(mixed.drop("_first", "_last"), ["_group", "_block"], "left")
+    disorder = found.filter("greatest(_before, _earlier) > _time OR least(_after, _later) < _time")
+    return disorder.select(*[F.col("_group")[c].alias(c) if c in keys else F.col(c) for c in rows.columns])

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.functions.text import email_key, folded, normalised_status, same_text, sorted_problems
-from staffline.operators.blocks import BLOCK_BITS, with_run_number
+from staffline.operators.blocks import BLOCK_BITS, in_disorder, with_run_number
 from staffline.operators.merge import append_with_ids, insert_if_absent, lookup_by_name
 from staffline.operators.ordered import count_later_but_earlier
 from staffline.plans.common import AS_OF, NOW, tables
@@ -107,10 +107,12 @@ def late_messages(feed: DataFrame) -> DataFrame:
     ``change_seq`` and a strictly earlier ``received_at``; a message is late
     when that count is positive. The count is formed without pairing
     messages and without putting one person into one task, so a person who
-    owns much of the feed still spreads over the cluster.
+    owns much of the feed still spreads over the cluster. Messages that
+    neither overtook nor were overtaken are left out before.
     """
     msgs = feed.select("change_seq", email_key("email").alias("email_key"), "received_at").distinct()
-    counted = count_later_but_earlier(msgs, ["email_key"], "change_seq", "received_at", "overtaken_by")
+    mixed = checkpointed(in_disorder(msgs, ["email_key"], "change_seq", "received_at"))
+    counted = count_later_but_earlier(mixed, ["email_key"], "change_seq", "received_at", "overtaken_by")
     return counted.filter(F.col("overtaken_by") > 0).select("change_seq", "email_key", "received_at", "overtaken_by")
 
 

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from staffline.operators.asof import state_at
-from staffline.operators.blocks import with_previous, with_run_number
+from staffline.operators.blocks import in_disorder, with_previous, with_run_number
 from staffline.plans.common import tables
 from staffline.plans.pay_history import department_cost_at_period_end, latest_versions, pay_in_periods, payroll_by_department_at_period_end
+from staffline.plans import staff
 from staffline.plans.staff import state_periods
 from staffline.plans.status_moves import HISTORIES, MOVES, history_findings
 from staffline.sources.store import new_run_folder, write_table
@@ -41,6 +42,33 @@ def test_runs_across_blocks(spark):
     assert sorted((r["n"], r["run"], r["begins"]) for r in found.collect()) == expected
 
 
+@pytest.mark.parametrize("block_bits", [2, 5, 20])
+def test_rows_in_disorder_across_blocks(spark, block_bits):
+    pick = random.Random(3)
+    start = dt.datetime(2024, 1, 1)
+    # Mostly in order; a few rows come late, some of them by several blocks, and some times are unknown or equal.
+    late = lambda: pick.choice([0] * 12 + [3, 90])
+    rows = [(pick.choice(["hot", "hot", "a", "b", None]), n, None if pick.random() < 0.01 else start + dt.timedelta(hours=n // 2 + late())) for n in range(400)]
+    found = in_disorder(spark.createDataFrame(rows, "k string, n long, t timestamp"), ["k"], "n", "t", block_bits)
+    assert found.columns == ["k", "n", "t"]
+    at = {n: t or dt.datetime.min for _, n, t in rows}
+    expected = {n for k, n, _ in rows if any(k == k2 and (n < m and at[m] < at[n] or m < n and at[n] < at[m]) for k2, m, _ in rows)}
+    assert sorted(r["n"] for r in found.collect()) == sorted(expected)
+    assert 0 < len(expected) < 400
+
+
+def test_only_messages_in_disorder_are_counted(spark, monkeypatch):
+    counted = []
+    count = staff.count_later_but_earlier
+    monkeypatch.setattr(staff, "count_later_but_earlier", lambda points, *names: counted.append(points.count()) or count(points, *names))
+    start = dt.datetime(2024, 1, 1)
+    rows = [(n, ["a", "b", None][n % 3], start + dt.timedelta(hours=n if n != 40 else 45)) for n in range(100)]
+    feed = spark.createDataFrame(rows + rows[:50], "change_seq long, email string, received_at timestamp")
+    assert [tuple(r) for r in staff.late_messages(feed).collect()] == [(40, "b", start + dt.timedelta(hours=45), 1)]
+    assert staff.late_messages(feed.filter("change_seq <> 40")).collect() == []
+    assert counted == [2, 0]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_history_does_not_depend_on_blocks(spark, data_root, folder):
     feed = tables(spark, f"{data_root}/{folder}", "staff_changes")["staff_changes"]
