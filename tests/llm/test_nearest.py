@@ -38,6 +38,15 @@ def test_small_table_with_odd_rows_is_exact(spark):
     assert all(abs(result[k][1] - v[1]) < 1e-12 for k, v in expected.items())
 
 
+def test_odd_vectors_are_told_without_a_function_for_each_part(spark):
+    inf, nan = math.inf, math.nan
+    odd = [None, [], [0.0], [-0.0, 0.0], [1.0, None], [None], [nan, 1.0], [inf, 1.0], [-inf, 1.0], [0.0, None], [-inf, nan]]
+    good = [[0.0, -1.0], [1.0, 2.0], [1e38, -1e38], [1e-45, 0.0]]
+    usable = nearest.usable(spark.createDataFrame([(i, v, 0) for i, v in enumerate(good + odd)] + [(None, [1.0], 0)], SCHEMA))
+    assert sorted(r["id"] for r in usable.collect()) == list(range(len(good)))
+    assert "lambda" not in usable._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_fewer_candidates_than_asked_and_none(spark):
     vectors = spark.createDataFrame([(1, [1.0, 0.0], 0), (2, [0.5, 0.5], 0)], SCHEMA)
     assert {k: v[0] for k, v in found(spark, vectors, vectors, 20).items()} == {(1, 1): 2, (2, 1): 1}
